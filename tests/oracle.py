@@ -77,15 +77,15 @@ def _key(row):
     return tuple((x is None, _sortable(x)) for x in row)
 
 
-def _close(a, b):
+def _close(a, b, abs_tol=1e-9):
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, abs_tol) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same(df, con, sql, digits=9):
+def assert_same(df, con, sql, digits=9, abs_tol=1e-9):
     scols, srows = spark_rows(df, digits)
     dcols, drows = duck_rows(con, sql, digits)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
@@ -93,4 +93,4 @@ def assert_same(df, con, sql, digits=9):
     drows = sorted(drows, key=_key)
     assert len(srows) == len(drows), f"{len(srows)} spark rows vs {len(drows)} reference rows"
     for a, b in zip(srows, drows):
-        assert _close(a, b), f"\nspark:     {a}\nreference: {b}"
+        assert _close(a, b, abs_tol), f"\nspark:     {a}\nreference: {b}"
