@@ -60,18 +60,13 @@ def _one(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: Spark type, missing count and percent, distinct non-missing count.
 
-    The exact distinct count unpivots to (column, value) and deduplicates with
-    partial aggregation, so one pass serves every column; ``approx=True`` uses
-    HyperLogLog sketches in the same single aggregate instead.
+    Distinct counts unpivot to (column, value): the exact count deduplicates
+    with partial aggregation, and ``approx=True`` keeps one HyperLogLog sketch
+    per column group instead, so per-row cost does not grow with table width.
     """
     types = _types(df)
     cols = df.columns
     base = [F.count(F.lit(1)).alias("_rows")] + [_count_if(_missing(types, c)).alias(f"m_{i}") for i, c in enumerate(cols)]
-    if approx:
-        base += [
-            F.approx_count_distinct(F.when(~_missing(types, c), F.col(c)), rsd).alias(f"d_{i}")
-            for i, c in enumerate(cols)
-        ]
     wide = df.agg(*base)
     rows = wide.select(
         _rows(
@@ -81,30 +76,26 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
                     F.lit(types[c]).alias("type"),
                     F.col(f"m_{i}").alias("missing"),
                     pct(F.col(f"m_{i}"), F.col("_rows")).alias("missing_pct"),
-                    (F.col(f"d_{i}") if approx else F.lit(None)).cast("long").alias("distinct"),
                 )
                 for i, c in enumerate(cols)
             ]
         )
     )
-    if approx:
-        return rows
-    distinct = distinct_counts(df)
-    return rows.drop("distinct").join(distinct, "column_name", "left").select(
+    distinct = approx_distinct_counts(df, rsd) if approx else distinct_counts(df)
+    return rows.join(distinct, "column_name", "left").select(
         "column_name", "type", "missing", "missing_pct", F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct")
     )
 
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct non-missing values per column, by unpivot and two-level aggregation."""
+def _non_missing_long(df: DataFrame) -> DataFrame:
+    """(column_name, d, l, s): each non-missing value in a slot of its own type."""
     types = _types(df)
     structs = []
     for c in df.columns:
         t = types[c]
-        keep = ~_missing(types, c)
         structs.append(
             F.when(
-                keep,
+                ~_missing(types, c),
                 F.struct(
                     F.lit(c).alias("column_name"),
                     (F.col(c) if t in DOUBLE_TYPES else F.lit(None).cast("double")).alias("d"),
@@ -113,8 +104,19 @@ def distinct_counts(df: DataFrame) -> DataFrame:
                 ),
             )
         )
-    long = df.select(F.explode(F.array_compact(F.array(*structs))).alias("v")).select("v.*")
-    return long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    return df.select(F.explode(F.array_compact(F.array(*structs))).alias("v")).select("v.*")
+
+
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog distinct counts per column, one sketch per column group."""
+    long = _non_missing_long(df)
+    value = F.coalesce(F.col("d").cast("string"), F.col("l").cast("string"), F.col("s"))
+    return long.groupBy("column_name").agg(F.approx_count_distinct(value, rsd).alias("distinct"))
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-missing values per column, by unpivot and two-level aggregation."""
+    return _non_missing_long(df).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
 
 
 def numeric_profile(df: DataFrame, cols: list[str] | None = None, probs=(0.25, 0.5, 0.75), approx: bool = False,

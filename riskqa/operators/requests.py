@@ -11,15 +11,21 @@ from riskqa.functions import json as J
 from riskqa.functions.labels import strip_text
 
 
-def _field_errors(payload: Column, features, bounds: dict | None = None) -> tuple[Column, Column]:
-    """(array of ``field:kind`` errors in feature order, first failing field) for a JSON payload."""
-    v = J.parse(payload)
-    obj = J.is_object(v)
+def with_payload_fields(df: DataFrame, features, payload: str = "payload") -> DataFrame:
+    """Parse the payload once and add, per feature, its JSON type and numeric value as columns."""
+    parsed = df.withColumn("_v", J.parse(F.col(payload))).withColumn("_obj", J.is_object(F.col("_v")))
+    v = F.col("_v")
+    return parsed.withColumns(
+        {**{f"_t_{f}": J.field_type(v, f) for f in features}, **{f"_n_{f}": J.numeric_value(v, f) for f in features}}
+    )
+
+
+def _field_errors(features, bounds: dict | None = None) -> tuple[Column, Column]:
+    """(``field:kind`` errors in feature order, first failing field) over ``with_payload_fields`` columns."""
     kinds = []
     for f in features:
-        t = J.field_type(v, f)
-        value = J.numeric_value(v, f)
-        kind = F.when(~obj | t.isNull(), F.lit("missing")).when(value.isNull(), F.lit("float_parsing"))
+        t, value = F.col(f"_t_{f}"), F.col(f"_n_{f}")
+        kind = F.when(~F.col("_obj") | t.isNull(), F.lit("missing")).when(value.isNull(), F.lit("float_parsing"))
         if bounds and f in bounds:
             lo, hi = bounds[f]
             kind = kind.when((value < F.lit(lo)) | (value > F.lit(hi)), F.lit("out_of_bounds"))
@@ -29,10 +35,14 @@ def _field_errors(payload: Column, features, bounds: dict | None = None) -> tupl
     return errors, first
 
 
+def _drop_payload_fields(df: DataFrame, features) -> DataFrame:
+    return df.drop("_v", "_obj", *[f"_t_{f}" for f in features], *[f"_n_{f}" for f in features])
+
+
 def validate_requests(requests: DataFrame, features=specs.FEATURES, payload: str = "payload") -> DataFrame:
     """Per call: field errors in feature order, and 422 with any error, else 200."""
-    errors, _ = _field_errors(F.col(payload), features)
-    return requests.select(
+    errors, _ = _field_errors(features)
+    return with_payload_fields(requests, features, payload).select(
         "call_id",
         errors.alias("errors"),
         F.when(F.size(errors) > 0, F.lit(422)).otherwise(F.lit(200)).cast("int").alias("status_code"),
@@ -41,15 +51,16 @@ def validate_requests(requests: DataFrame, features=specs.FEATURES, payload: str
 
 def quarantine_requests(requests: DataFrame, bounds: dict, features=specs.FEATURES, payload: str = "payload") -> DataFrame:
     """Per call: accepted or rejected under parse errors and inclusive serving bounds, naming the first failing field."""
-    _, first = _field_errors(F.col(payload), features, bounds)
-    accepted = first.isNull()
-    return requests.select(
+    _, first = _field_errors(features, bounds)
+    checked = with_payload_fields(requests, features, payload).withColumn("failed_field", first)
+    accepted = F.col("failed_field").isNull()
+    out = checked.select(
         "*",
         accepted.alias("accepted"),
-        first.alias("failed_field"),
         F.when(~accepted, F.lit("request_validation")).alias("error_category"),
         F.when(accepted, F.lit(200)).otherwise(F.lit(422)).cast("int").alias("status_code"),
     )
+    return _drop_payload_fields(out, features)
 
 
 def _present(c: Column) -> Column:
@@ -60,7 +71,8 @@ def _present(c: Column) -> Column:
 def assign_correlation_ids(requests: DataFrame, payload: str = "payload", prefix: str = "trace-") -> DataFrame:
     """Request id from the body, else the header, else ``gen-<call_id>``; trace id from the body,
     else the header, else ``<prefix><request_id>``."""
-    v = J.parse(F.col(payload))
+    parsed = requests.withColumn("_v", J.parse(F.col(payload)))
+    v = F.col("_v")
     body_req = _present(F.when(J.is_object(v), J.as_string(v, "request_id")))
     body_trace = _present(F.when(J.is_object(v), J.as_string(v, "trace_id")))
     head_req = _present(F.col("header_request_id"))
@@ -68,12 +80,16 @@ def assign_correlation_ids(requests: DataFrame, payload: str = "payload", prefix
     generated = F.concat(F.lit("gen-"), F.col("call_id").cast("string"))
     request_id = F.coalesce(body_req, head_req, generated)
     source = F.when(body_req.isNotNull(), F.lit("body")).when(head_req.isNotNull(), F.lit("header")).otherwise(F.lit("generated"))
-    return requests.select(
+    with_ids = parsed.withColumn("_body_req", body_req).withColumn("_head_req", head_req)
+    request_id = F.coalesce(F.col("_body_req"), F.col("_head_req"), generated)
+    source = (F.when(F.col("_body_req").isNotNull(), F.lit("body")).when(F.col("_head_req").isNotNull(), F.lit("header"))
+              .otherwise(F.lit("generated")))
+    return with_ids.select(
         "*",
         request_id.alias("request_id"),
         source.alias("request_id_source"),
         F.coalesce(body_trace, head_trace, F.concat(F.lit(prefix), request_id)).alias("trace_id"),
-    )
+    ).drop("_v", "_body_req", "_head_req")
 
 
 def serving_skew(requests: DataFrame, contracts: DataFrame, payload: str = "payload",

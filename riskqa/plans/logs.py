@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqa import specs
+from riskqa.functions.times import parse_event_time
 from riskqa.operators import monitor
 from riskqa.session import job_output_dir
 from riskqa.sources import eventlog
 from riskqa.sources.metric_text import parse_metric_lines, write_metric_text
-from riskqa.sources.tables import read_table
+from riskqa.sources.tables import read_table, spread
 
 INGEST_COLUMNS = [n for n, _ in specs.EVENT_FIELDS[:10]]
 
@@ -18,16 +19,18 @@ INGEST_COLUMNS = [n for n, _ in specs.EVENT_FIELDS[:10]]
 def ingest_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed events from the raw log lines; invalid lines go to a quarantine table with a reason,
     valid events to an event table, which is read back."""
-    parsed = eventlog.parse_event_lines(read_table(spark, data_dir, "event_log_lines"))
+    parsed = eventlog.parse_event_lines(spread(read_table(spark, data_dir, "event_log_lines")))
     path = job_output_dir(spark, "ingested_events", out_dir)
-    eventlog.quarantined_lines(parsed).write.parquet(path + "/quarantine")
-    eventlog.valid_events(parsed).select("line_id", *INGEST_COLUMNS).write.parquet(path + "/events")
-    return spark.read.parquet(path + "/events")
+    # One pass writes both tables: valid events and quarantined lines are partitions of one write.
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    both = parsed.withColumn("timestamp", parse_event_time(F.col("timestamp")))
+    both.select("line_id", "file_name", "reason", *INGEST_COLUMNS, status.alias("status")).write.partitionBy("status").parquet(path)
+    return spark.read.parquet(path).filter(F.col("status") == "valid").select("line_id", *INGEST_COLUMNS)
 
 
 def search_log_lines(spark: SparkSession, data_dir: str, client_id: str = "client-ward-01") -> DataFrame:
     """Failed-validation events of one client in the raw log lines."""
-    lines = read_table(spark, data_dir, "event_log_lines")
+    lines = spread(read_table(spark, data_dir, "event_log_lines"))
     return eventlog.search_lines(lines, {"client_id": client_id}, {"validation_failure": True})
 
 
@@ -84,7 +87,7 @@ def export_metric_samples(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def load_metric_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived metric text dumps as a long table of samples."""
-    parsed = parse_metric_lines(read_table(spark, data_dir, "metric_lines"))
+    parsed = parse_metric_lines(spread(read_table(spark, data_dir, "metric_lines")))
     return parsed.select("line_id", "scrape_id", "scraped_at", "job", "metric", "labels", "value")
 
 

@@ -13,7 +13,7 @@ from riskqa.operators import prepare as P
 from riskqa.operators import requests as R
 from riskqa.plans.prepare import clean_vitals
 from riskqa.session import job_output_dir
-from riskqa.sources.tables import ranges, read_table
+from riskqa.sources.tables import ranges, read_table, spread
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, cap: int = 50_000, o
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the accepted serving requests with the baseline forest at each version's contract threshold."""
     bounds = ranges(read_table(spark, data_dir, "expectation_rules"), "serving_bounds")
-    requests = R.assign_correlation_ids(read_table(spark, data_dir, "serving_requests"))
+    requests = R.assign_correlation_ids(spread(read_table(spark, data_dir, "serving_requests")))
     accepted = R.quarantine_requests(requests, bounds).filter("accepted")
     v = J.parse(F.col("payload"))
     feats = accepted.select(
@@ -99,5 +99,5 @@ def score_external(spark: SparkSession, data_dir: str) -> DataFrame:
     def load_model():
         return user_model
 
-    vitals = read_table(spark, data_dir, "vitals").select("record_id", *specs.FEATURES)
+    vitals = spread(read_table(spark, data_dir, "vitals").select("record_id", *specs.FEATURES))
     return M.score_external(vitals, load_model, specs.FEATURES)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from riskqa import specs
 from riskqa.operators import requests as R
 from riskqa.session import job_output_dir
-from riskqa.sources.tables import ranges, read_table
+from riskqa.sources.tables import ranges, read_table, spread
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving requests spread over the cluster before per-row JSON parsing."""
+    return spread(read_table(spark, data_dir, "serving_requests"))
 
 
 def _serving_bounds(spark: SparkSession, data_dir: str) -> dict:
@@ -17,13 +22,13 @@ def _serving_bounds(spark: SparkSession, data_dir: str) -> dict:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field errors per serving call and the status the service would return."""
-    return R.validate_requests(read_table(spark, data_dir, "serving_requests"))
+    return R.validate_requests(_requests(spark, data_dir))
 
 
 def quarantine_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted or rejected per call under parse errors and serving bounds; rejected calls are written
     to a quarantine table."""
-    q = R.quarantine_requests(read_table(spark, data_dir, "serving_requests"), _serving_bounds(spark, data_dir))
+    q = R.quarantine_requests(_requests(spark, data_dir), _serving_bounds(spark, data_dir))
     path = job_output_dir(spark, "request_quarantine", out_dir)
     q.filter(~F.col("accepted")).write.parquet(path)
     return q.select("call_id", "accepted", "failed_field", "error_category", "status_code")
@@ -31,18 +36,18 @@ def quarantine_requests(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def assign_correlation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request and trace ids per call from body, headers or a repeatable generated value."""
-    out = R.assign_correlation_ids(read_table(spark, data_dir, "serving_requests"))
+    out = R.assign_correlation_ids(_requests(spark, data_dir))
     return out.select("call_id", "request_id", "request_id_source", "trace_id")
 
 
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload feature keys audited against each model version's feature contract."""
-    return R.serving_skew(read_table(spark, data_dir, "serving_requests"), read_table(spark, data_dir, "model_contracts"))
+    return R.serving_skew(_requests(spark, data_dir), read_table(spark, data_dir, "model_contracts"))
 
 
 def audit_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Violations per serving-contract check over the whole log; unanswered request ids are written out."""
-    requests = read_table(spark, data_dir, "serving_requests")
+    requests = _requests(spark, data_dir)
     ids = R.assign_correlation_ids(requests)
     checked = R.quarantine_requests(ids, _serving_bounds(spark, data_dir)).select(
         "call_id", "request_id", "request_id_source", "model_version", "accepted"

@@ -35,33 +35,37 @@ def parse_event_lines(lines: DataFrame, fields=specs.EVENT_FIELDS, required=spec
 
     A line is valid when it is a JSON object, every key is an event field, the
     required keys are present and every value is null or of the field's type;
-    a number in quotes is a type error.
+    a number in quotes is a type error. The line is parsed once into a VARIANT
+    column and each field's JSON type is read once.
     """
     nonblank = lines.filter(strip_text(F.col(text)) != "")
-    v = J.parse(F.col(text))
+    parsed = nonblank.withColumn("_v", J.parse(F.col(text)))
+    v = F.col("_v")
     names = [n for n, _ in fields]
-    keys = F.coalesce(F.json_object_keys(F.col(text)), F.array().cast("array<string>"))
+    typed_cols = parsed.withColumns(
+        {
+            "_obj": J.is_object(v),
+            "_keys": F.coalesce(F.json_object_keys(F.col(text)), F.array().cast("array<string>")),
+            **{f"_t_{n}": J.field_type(v, n) for n in names},
+        }
+    )
+    keys = F.col("_keys")
     unknown = F.filter(keys, lambda k: ~k.isin(*names))
     missing = F.filter(F.array(*[F.lit(r) for r in required]), lambda r: ~F.array_contains(keys, r))
-    type_errors = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    J.field_type(v, n).isNotNull() & (J.field_type(v, n) != "VOID") & ~_TYPE_CHECKS[k](J.field_type(v, n)),
-                    F.lit(n),
-                )
-                for n, k in fields
-            ]
-        )
-    )
+    bad = []
+    for n, k in fields:
+        t = F.col(f"_t_{n}")
+        bad.append(F.when(t.isNotNull() & (t != "VOID") & ~_TYPE_CHECKS[k](t), F.lit(n)))
+    type_errors = F.array_compact(F.array(*bad))
     reason = (
-        F.when(~J.is_object(v), F.lit("not_a_json_object"))
+        F.when(~F.col("_obj"), F.lit("not_a_json_object"))
         .when(F.size(unknown) > 0, F.concat(F.lit("unknown_key:"), F.array_join(unknown, ",")))
         .when(F.size(missing) > 0, F.concat(F.lit("missing_key:"), F.array_join(missing, ",")))
         .when(F.size(type_errors) > 0, F.concat(F.lit("type_error:"), F.array_join(type_errors, ",")))
     )
     typed = [_typed(v, n, k).alias(n) for n, k in fields]
-    return nonblank.select("*", reason.alias("reason"), *typed)
+    out = typed_cols.select(*lines.columns, reason.alias("reason"), *typed)
+    return out
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

@@ -20,6 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a source that arrived in fewer partitions than the cluster's parallelism.
+
+    CPU-heavy per-row work (JSON parsing, hashing, scoring) should not run in a
+    handful of tasks just because a source file has one row group. A large
+    source already has many splits, so this is a no-op there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw vitals extract with ``risk_category`` read as ``label``."""
     return read_table(spark, data_dir, "vitals").withColumnsRenamed(specs.RENAMES)

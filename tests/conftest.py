@@ -15,10 +15,8 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = local_session("riskqa-tests", cores="*", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("shared"))
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder + "/checkpoints")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield s
 
 
