@@ -56,7 +56,7 @@ def forest_pipeline(features=specs.FEATURES, trees: int = 200, depth: int = 6, m
                     impute: bool = True, scale: bool = False) -> Pipeline:
     stages, vec = _stages(features, impute, scale)
     rf = RandomForestClassifier(featuresCol=vec, labelCol=LABEL_INDEX, weightCol=WEIGHT, numTrees=trees, maxDepth=depth,
-                                minInstancesPerNode=min_leaf, seed=seed, probabilityCol="_probability",
+                                minInstancesPerNode=min_leaf, seed=seed, probabilityCol="_probability", maxMemoryInMB=512,
                                 rawPredictionCol="_raw", predictionCol="_pred")
     return Pipeline(stages=stages + [rf])
 
@@ -69,7 +69,14 @@ def logistic_pipeline(features=specs.FEATURES, max_iter: int = 500, impute: bool
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(with_training_columns(train))
+    """Fit on the labeled, weighted rows, spread over the cluster and cached for the passes of the fit."""
+    from riskqa.sources.tables import spread
+
+    prepared = spread(with_training_columns(train)).persist()
+    try:
+        return pipeline.fit(prepared)
+    finally:
+        prepared.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, threshold: float | Callable = specs.OPERATING_THRESHOLD,

@@ -11,29 +11,34 @@ from riskqa.operators import evaluate as E
 from riskqa.operators import models as M
 from riskqa.operators import prepare as P
 from riskqa.operators import requests as R
-from riskqa.plans.prepare import clean_vitals
+from riskqa.plans.prepare import prepare_datasets
 from riskqa.session import job_output_dir
 from riskqa.sources.tables import ranges, read_table, spread
 
 
 def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.split_dataset(clean_vitals(spark, data_dir)).select("dataset", "record_id", *specs.FEATURES, specs.LABEL)
+    """The prepared splits, written once to the shared folder and read back, so every model step
+    reads a materialized table instead of recomputing the keyed split."""
+    return prepare_datasets(spark, data_dir).select("dataset", "record_id", *specs.FEATURES, specs.LABEL)
 
 
-def _split(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _splits(spark, data_dir).filter(F.col("dataset") == name).drop("dataset")
+def _split(spark: SparkSession, data_dir: str, name: str, splits: DataFrame | None = None) -> DataFrame:
+    df = splits if splits is not None else _splits(spark, data_dir)
+    return df.filter(F.col("dataset") == name).drop("dataset")
 
 
-def fit_risk_forest(spark: SparkSession, data_dir: str):
+def fit_risk_forest(spark: SparkSession, data_dir: str, splits: DataFrame | None = None):
     """The baseline forest: median imputation, 200 trees, depth 6, 20 rows per leaf, balanced weights, seed 42."""
-    return M.fit(M.forest_pipeline(trees=200, depth=6, min_leaf=20, seed=42), _split(spark, data_dir, "train"))
+    train = _split(spark, data_dir, "train", splits)
+    return M.fit(M.forest_pipeline(trees=200, depth=6, min_leaf=20, seed=42), train)
 
 
 def train_risk_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the baseline forest, publish it with feature order and threshold, and score the evaluation split."""
-    model = fit_risk_forest(spark, data_dir)
+    splits = _splits(spark, data_dir)
+    model = fit_risk_forest(spark, data_dir, splits)
     M.publish(model, job_output_dir(spark, "risk_forest", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD)
-    return M.predict(model, _split(spark, data_dir, "evaluation"), keep=["record_id"])
+    return M.predict(model, _split(spark, data_dir, "evaluation", splits), keep=["record_id"])
 
 
 CANDIDATES = {
@@ -45,8 +50,9 @@ CANDIDATES = {
 
 def train_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the three candidates on the train split and score the same test split with each."""
-    train = _split(spark, data_dir, "train")
-    test = _split(spark, data_dir, "test")
+    splits = _splits(spark, data_dir)
+    train = _split(spark, data_dir, "train", splits)
+    test = _split(spark, data_dir, "test", splits)
     out = None
     for name, make in CANDIDATES.items():
         scored = M.predict(M.fit(make(), train), test, keep=["record_id"]).select(
@@ -58,9 +64,10 @@ def train_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_publish(spark: SparkSession, data_dir: str, cap: int = 50_000, out_dir: str | None = None) -> DataFrame:
     """Retrain a standardized 40-tree forest on at most ``cap`` train rows, evaluate on test, publish."""
-    train = P.sample_rows(_split(spark, data_dir, "train"), cap, seed=42)
+    splits = _splits(spark, data_dir)
+    train = P.sample_rows(_split(spark, data_dir, "train", splits), cap, seed=42)
     model = M.fit(M.forest_pipeline(trees=40, depth=5, min_leaf=5, seed=42, scale=True), train)
-    test = _split(spark, data_dir, "test")
+    test = _split(spark, data_dir, "test", splits)
     scored = M.predict(model, test, keep=["record_id", specs.LABEL]).withColumn("score_id", F.col("record_id"))
     scored = scored.withColumn("clean_score", F.col("score")).withColumn("_g", F.lit(1))
     m = E.binary_metrics(scored, ["_g"], specs.OPERATING_THRESHOLD, tie_breaker="score_id")
