@@ -8,7 +8,7 @@ parallel and offset by the sizes of earlier ranges, never in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskqa import specs
@@ -158,3 +158,38 @@ def quantile_slice(df: DataFrame, n: int = 25, seed: int = 42, key: str = "recor
     picked = matched.select(*df.columns, "_one").join(m.filter(F.col("_m") >= n), "_one")
     backup = fallback.join(m.filter(F.col("_m") < n), "_one")
     return picked.select(*df.columns).unionByName(backup.select(*df.columns))
+
+
+# Regression-case sizes: accepted holdout rows, accepted shifted rows, rejected rows.
+REGRESSION_SIZES = (("holdout_valid", 25), ("holdout_shifted", 25), ("invalid_input", 20))
+
+
+def regression_cases(holdout: DataFrame, order_by: str = "record_id", sizes=REGRESSION_SIZES, seed: int = 42,
+                     label: str = specs.LABEL, features=specs.FEATURES) -> DataFrame:
+    """Release regression cases from holdout rows, by 0-based position in ``order_by`` order.
+
+    The first rows are accepted cases as they are; from the rows after them, a
+    high-heart-rate, low-oxygen slice (``quantile_slice``) gives shifted cases
+    that must still be accepted; from the rows after both, ``derive_invalid_requests``
+    plants a missing heart rate or an impossible oxygen value, so those cases
+    must be rejected. Invalid cases keep only the key, features and label.
+    Each part is a fixed-size head or sample, so the result has at most
+    ``sum(sizes)`` rows whatever the holdout's size.
+    """
+    (valid_name, n_valid), (shifted_name, n_shifted), (invalid_name, n_invalid) = sizes
+    cols = holdout.columns
+    p = positions(holdout, order_by, name="_pos")
+    valid = p.filter(F.col("_pos") < n_valid).select(*cols).withColumns(
+        {"case_type": F.lit(valid_name), "expected_contract": F.lit("pass"), "_part": F.lit(0)})
+    shifted = quantile_slice(p.filter(F.col("_pos") >= n_valid).select(*cols), n_shifted, seed, order_by).withColumns(
+        {"case_type": F.lit(shifted_name), "expected_contract": F.lit("pass"), "_part": F.lit(1)})
+    tail = p.filter(F.col("_pos") >= n_valid + n_shifted).select(*cols)
+    broken = derive_invalid_requests(tail, n_invalid, order_by, features)
+    labels = tail.select(order_by, label)
+    invalid = broken.join(F.broadcast(labels.join(broken.select(order_by), order_by, "left_semi")), order_by, "left")
+    invalid = invalid.withColumns({"case_type": F.lit(invalid_name), "expected_contract": F.lit("fail"), "_part": F.lit(2)})
+    cases = valid.unionByName(shifted).unionByName(invalid, allowMissingColumns=True)
+    # At most sum(sizes) rows, so one ordered task is bounded.
+    w = Window.orderBy("_part", order_by)
+    return cases.withColumn("case_id", (F.row_number().over(w) - 1).cast("long")).select(
+        "case_id", *cols, "case_type", "expected_contract")

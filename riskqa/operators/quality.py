@@ -235,6 +235,48 @@ def range_check(df: DataFrame, ranges: dict) -> DataFrame:
     )
 
 
+def feature_range_profile(df: DataFrame, ranges: dict, features=specs.FEATURES) -> DataFrame:
+    """Per feature present, after numeric coercion: observed min and max (4 decimals), missing
+    count and out-of-range count, beside the allowed inclusive range (null when unruled).
+
+    One aggregate over the table; the per-feature rows come from ``inline`` of its single row.
+    """
+    types = _types(df)
+    present = [f for f in features if f in types]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, f in enumerate(present):
+        v = _numeric(types, f)
+        lo, hi = ranges.get(f, (None, None))
+        outside = F.lit(False)
+        if lo is not None:
+            outside = outside | (v < F.lit(float(lo)))
+        if hi is not None:
+            outside = outside | (v > F.lit(float(hi)))
+        aggs += [
+            F.min(v).alias(f"lo_{i}"),
+            F.max(v).alias(f"hi_{i}"),
+            _count_if(v.isNull()).alias(f"m_{i}"),
+            _count_if(v.isNotNull() & outside).alias(f"o_{i}"),
+        ]
+    wide = df.agg(*aggs)
+    return wide.select(
+        _rows(
+            [
+                F.struct(
+                    F.lit(f).alias("feature"),
+                    F.round(F.col(f"lo_{i}"), 4).alias("observed_min"),
+                    F.round(F.col(f"hi_{i}"), 4).alias("observed_max"),
+                    F.col(f"m_{i}").alias("missing_count"),
+                    F.col(f"o_{i}").alias("out_of_range_count"),
+                    F.lit(ranges.get(f, (None, None))[0]).cast("double").alias("valid_min"),
+                    F.lit(ranges.get(f, (None, None))[1]).cast("double").alias("valid_max"),
+                )
+                for i, f in enumerate(present)
+            ]
+        )
+    )
+
+
 def range_gate(df: DataFrame, ranges: dict, features=specs.FEATURES) -> DataFrame:
     """range_check with a review status per column, ``not_in_dataset`` for absent ones, and totals."""
     types = _types(df)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskqa import specs
 from riskqa.functions.labels import canonical_label, is_class
 from riskqa.operators import prepare as P
-from riskqa.session import job_output_dir
+from riskqa.session import job_output_dir, materialize
 from riskqa.sources.tables import ranges, read_table
 
 DATASET_COLUMNS = ["dataset", "record_id", "patient_id", "timestamp", *specs.FEATURES, specs.LABEL]
@@ -35,6 +35,12 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(path).select(*DATASET_COLUMNS)
 
 
+def build_regression_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release regression cases drawn from the holdout split of the cleaned vitals."""
+    holdout = prepared_splits(spark, data_dir).filter(F.col("dataset") == "holdout").drop("dataset")
+    return P.regression_cases(materialize(holdout))
+
+
 def write_datasets(df: DataFrame, path: str, name_col: str = "dataset") -> None:
     """Write one partition per dataset name, replacing those partitions if they exist."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name_col).parquet(path)
@@ -175,3 +181,25 @@ select 'validation_degraded', record_id, patient_id, timestamp, case when q % 20
   systolic_blood_pressure, diastolic_blood_pressure,
   case when q % 30 = 0 then (case when label = 'high_risk' then 'low_risk' else 'high_risk' end) else label end from val
 """
+
+BUILD_REGRESSION_CASES_SQL = "with " + _STD + """,
+h as (select * exclude (p, n, dataset), row_number() over (order by record_id) - 1 as hp from split where dataset = 'holdout'),
+rest as (select * from h where hp >= 25),
+q as (select quantile_cont(heart_rate, 0.55) as qh, quantile_cont(oxygen_saturation, 0.45) as ql from rest),
+m as (select rest.* from rest, q where heart_rate >= qh and oxygen_saturation <= ql),
+shifted as (select * from (select * from m order by """ + _H.format(seed=42) + """ limit 25) where (select count(*) from m) >= 25
+  union all select * from (select * from rest order by record_id limit 25) where (select count(*) from m) < 25),
+inv as (select *, row_number() over (order by record_id) - 1 as ip from (select * from h where hp >= 50 order by record_id limit 20)),
+cases as (
+  select 0 as part, record_id, patient_id, timestamp, heart_rate, respiratory_rate, body_temperature, oxygen_saturation,
+    systolic_blood_pressure, diastolic_blood_pressure, label, 'holdout_valid' as case_type, 'pass' as expected_contract
+  from h where hp < 25
+  union all
+  select 1, record_id, patient_id, timestamp, heart_rate, respiratory_rate, body_temperature, oxygen_saturation,
+    systolic_blood_pressure, diastolic_blood_pressure, label, 'holdout_shifted', 'pass' from shifted
+  union all
+  select 2, record_id, null, null, case when ip % 2 = 0 then null else heart_rate end, respiratory_rate, body_temperature,
+    case when ip % 2 = 1 then 135.0 else oxygen_saturation end, systolic_blood_pressure, diastolic_blood_pressure,
+    label, 'invalid_input', 'fail' from inv)
+select row_number() over (order by part, record_id) - 1 as case_id, * exclude (part) from cases
+"""

@@ -47,6 +47,11 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.range_check(read_vitals(spark, data_dir), _dataset_ranges(spark, data_dir))
 
 
+def feature_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: observed min and max, missing and out-of-range counts beside the dataset range."""
+    return Q.feature_range_profile(read_vitals(spark, data_dir), _dataset_ranges(spark, data_dir))
+
+
 def range_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range violations per ruled column with status, plus totals."""
     return Q.range_gate(read_vitals(spark, data_dir), _dataset_ranges(spark, data_dir))
@@ -404,3 +409,21 @@ select feature, count(*) filter (where raw is null) as nulls_raw, count(*) filte
 from long group by all
 """
 )
+
+FEATURE_RANGE_PROFILE_SQL = (
+    "with long as (select unnest(["
+    + ", ".join(f"'{c}'" for c in _DOUBLES[:6])
+    + "]) as feature, unnest(["
+    + ", ".join(_DOUBLES[:6])
+    + """]) as raw from vitals),
+r as (select column_name as feature, min_value, max_value from expectation_rules
+      where suite = 'dataset_ranges' and expectation_type = 'expect_column_values_to_be_between'
+      qualify row_number() over (partition by column_name order by rule_id) = 1),
+v as (select feature, case when isnan(raw) then null else raw end as value from long)
+select v.feature, round(min(value), 4) as observed_min, round(max(value), 4) as observed_max,
+  count(*) filter (where value is null) as missing_count,
+  count(*) filter (where value < r.min_value or value > r.max_value) as out_of_range_count,
+  any_value(r.min_value) as valid_min, any_value(r.max_value) as valid_max
+from v left join r using (feature) group by v.feature
+"""
+)

@@ -55,3 +55,16 @@ def job_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     """A fresh folder for one call of ``job``: under ``out_dir`` if given, else the shared folder."""
     root = (out_dir or f"{shared_dir(spark)}/riskqa").rstrip("/")
     return f"{root}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut a derived table's lineage with a reliable checkpoint in the shared folder.
+
+    Used where one derived table feeds several passes (cut points, quantiles,
+    the final plan), so each pass reads the saved rows instead of recomputing
+    the whole chain, and a lost executor costs only its own partitions.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
