@@ -12,12 +12,21 @@ from riskqa.functions.labels import strip_text
 
 
 def with_payload_fields(df: DataFrame, features, payload: str = "payload") -> DataFrame:
-    """Parse the payload once and add, per feature, its JSON type and numeric value as columns."""
-    parsed = df.withColumn("_v", J.parse(F.col(payload))).withColumn("_obj", J.is_object(F.col("_v")))
+    """Parse the payload once and add, per feature, its JSON type and numeric value as columns.
+
+    The fields come out of a one-row generator rather than a projection: a
+    filter on a verdict built from them (accepted, rejected) then reads the
+    computed values, where a projection would let the optimizer inline the
+    whole parsing expression into the filter and evaluate it twice per row.
+    """
+    parsed = df.withColumn("_v", J.parse(F.col(payload)))
     v = F.col("_v")
-    return parsed.withColumns(
-        {**{f"_t_{f}": J.field_type(v, f) for f in features}, **{f"_n_{f}": J.numeric_value(v, f) for f in features}}
+    fields = F.struct(
+        J.is_object(v).alias("_obj"),
+        *[J.field_type(v, f).alias(f"_t_{f}") for f in features],
+        *[J.numeric_value(v, f).alias(f"_n_{f}") for f in features],
     )
+    return parsed.select("*", F.inline(F.array(fields)))
 
 
 def _field_errors(features, bounds: dict | None = None) -> tuple[Column, Column]:
