@@ -92,20 +92,56 @@ def test_input_drift_restart(spark, sf001, tmp_path):
         assert g[k][0] == w[k][0] and g[k][1] == pytest.approx(w[k][1], abs=1e-9)
 
 
+def _land_in_arrival_order(spark, src, folder, chunks=8):
+    """Writers that land the table in its row (arrival) order, one file per contiguous chunk."""
+    df = spark.read.parquet(src).withColumn("_arrival", F.monotonically_increasing_id())
+    cuts = df.approxQuantile("_arrival", [i / chunks for i in range(1, chunks)], 0.0)
+    bounds = [None, *cuts, None]
+
+    def writer(lo, hi):
+        def write():
+            part = df
+            if lo is not None:
+                part = part.filter(F.col("_arrival") > lo)
+            if hi is not None:
+                part = part.filter(F.col("_arrival") <= hi)
+            part.drop("_arrival").coalesce(1).write.mode("append").parquet(folder)
+        return write
+
+    return [writer(bounds[i], bounds[i + 1]) for i in range(chunks)]
+
+
 def test_edge_latency_closed_windows_match_batch(spark, sf001, tmp_path):
     from riskqa.plans.tracing import edge_latency_quantile
 
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    _two_phase(spark, tmp_path, "spans", "start_ns", lambda s: [S.stream_edge_latency(s, out, ck, lateness="1 hour")])
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "spans.parquet")
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.read.parquet(src).schema
+    writers = _land_in_arrival_order(spark, src, land)
+    half = len(writers) // 2
+    for phase in (writers[:half], writers[half:]):
+        for write in phase:
+            write()
+        run([S.stream_edge_latency(file_stream(spark, land, schema, max_files=1), out, ck, lateness="1 hour")])
     got = spark.read.parquet(out)
-    want = {(r.edge, r.window_start): (r.spans, r.p90_ms) for r in edge_latency_quantile(spark, sf001).collect()}
     rows = got.collect()
     assert rows
     assert got.count() == got.select("edge", "window_start").distinct().count()
-    matched = sum(1 for r in rows if (r.edge, r.window_start) in want and want[(r.edge, r.window_start)][0] == r.spans
-                  and want[(r.edge, r.window_start)][1] == pytest.approx(r.p90_ms))
-    # Spans that arrive later than the lateness bound may be dropped; nearly all windows agree.
-    assert matched >= 0.95 * len(rows)
+
+    # Windows the final watermark has closed: they end before the latest span start less the lateness bound.
+    spans = spark.read.parquet(src)
+    last = spans.groupBy("kind").agg(F.max("start_ns").alias("m")).agg(F.min("m")).first()[0]
+    watermark = F.timestamp_micros(F.lit(last // 1000)) - F.expr("interval 1 hour")
+    batch = edge_latency_quantile(spark, sf001)
+    closed = {(r.edge, r.window_start): (r.spans, r.p90_ms) for r in batch.filter(F.col("window_end") <= watermark).collect()}
+    emitted = {(r.edge, r.window_start): (r.spans, r.p90_ms) for r in rows}
+    # No window appears that the batch result lacks, and none holds more spans than it.
+    allw = {(r.edge, r.window_start): r.spans for r in batch.collect()}
+    assert all(k in allw and emitted[k][0] <= allw[k] for k in emitted)
+    matched = sum(1 for k, (n, p90) in closed.items() if k in emitted and emitted[k][0] == n
+                  and emitted[k][1] == pytest.approx(p90))
+    # Spans that arrive later than the lateness bound may be dropped; nearly all closed windows agree.
+    assert matched >= 0.95 * len(closed)
 
 
 def test_request_scoring_logs_every_call(spark, sf001, tmp_path):
