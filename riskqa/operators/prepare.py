@@ -125,12 +125,19 @@ def ordered_split(df: DataFrame, fraction: float = 0.7, minimum: int = 4, order_
     return j.withColumn("split", F.when(F.col("_p") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("_one", "_n", "_p")
 
 
+# Samples up to this size are taken as a top-k of the hash; larger ones rank the hashes in parallel.
+TOP_K_SAMPLE_LIMIT = 1_000
+
+
 def sample_rows(df: DataFrame, n: int, seed: int = 42, key: str = "record_id") -> DataFrame:
     """Exactly ``n`` rows without replacement in keyed-hash order; all rows when ``n <= 0`` or the table is smaller."""
     if n <= 0:
         return df
-    ranked = running_sums(df.withColumn("_h", _hash_order(seed, key)), [], F.col("_h"), {"_pos": F.lit(1)},
-                          tie_breakers=[F.col(key)])
+    hashed = df.withColumn("_h", _hash_order(seed, key))
+    if n <= TOP_K_SAMPLE_LIMIT:
+        # A bounded top-k: each task keeps its n smallest hashes, one task merges tasks x n rows.
+        return hashed.orderBy("_h", key).limit(n).drop("_h")
+    ranked = running_sums(hashed, [], F.col("_h"), {"_pos": F.lit(1)}, tie_breakers=[F.col(key)])
     return ranked.filter(F.col("_pos") <= n).drop("_h", "_pos")
 
 
@@ -146,9 +153,10 @@ def quantile_slice(df: DataFrame, n: int = 25, seed: int = 42, key: str = "recor
         F.struct(F.lit(hc).alias("c"), clean_double(F.col(hc)).alias("v")),
         F.struct(F.lit(lc).alias("c"), clean_double(F.col(lc)).alias("v")),
     )).alias("x")).select("x.*")
-    qh = exact_quantiles(long.filter(F.col("c") == hc), [], "v", [hq]).select(F.col("q0").alias("_qh"))
-    ql = exact_quantiles(long.filter(F.col("c") == lc), [], "v", [lq]).select(F.col("q0").alias("_ql"))
-    cut = qh.withColumn("_one", F.lit(1)).join(ql.withColumn("_one", F.lit(1)), "_one")
+    # Both cut-offs from one ranking of the two columns' values.
+    q = exact_quantiles(long, ["c"], "v", [hq, lq])
+    cut = q.agg(F.max(F.when(F.col("c") == hc, F.col("q0"))).alias("_qh"),
+                F.max(F.when(F.col("c") == lc, F.col("q1"))).alias("_ql")).withColumn("_one", F.lit(1))
     flagged = df.withColumn("_one", F.lit(1)).join(cut, "_one").withColumn(
         "_match", F.coalesce((clean_double(F.col(hc)) >= F.col("_qh")) & (clean_double(F.col(lc)) <= F.col("_ql")), F.lit(False))
     )

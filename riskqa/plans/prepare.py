@@ -37,7 +37,8 @@ def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def build_regression_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release regression cases drawn from the holdout split of the cleaned vitals."""
-    holdout = prepared_splits(spark, data_dir).filter(F.col("dataset") == "holdout").drop("dataset")
+    split = P.split_dataset(clean_vitals(spark, data_dir)).select(*DATASET_COLUMNS)
+    holdout = split.filter(F.col("dataset") == "holdout").drop("dataset")
     return P.regression_cases(materialize(holdout))
 
 

@@ -11,6 +11,7 @@ CASES = [
     ("sample_rows", P.sample_rows, P.SAMPLE_ROWS_SQL),
     ("perturb_features", P.perturb_features, P.PERTURB_FEATURES_SQL),
     ("quantile_slice", P.quantile_slice, P.QUANTILE_SLICE_SQL),
+    ("build_regression_cases", P.build_regression_cases, P.BUILD_REGRESSION_CASES_SQL),
 ]
 
 
