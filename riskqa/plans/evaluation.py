@@ -9,7 +9,7 @@ from riskqa import specs
 from riskqa.functions.times import parse_record_time, period
 from riskqa.operators import evaluate as E
 from riskqa.operators import scoring
-from riskqa.session import job_output_dir
+from riskqa.session import job_output_dir, materialize
 from riskqa.sources.tables import limit_values, limits, ranges, read_table, read_vitals
 
 
@@ -21,6 +21,16 @@ def scored_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("period", period(parse_record_time(F.col("record_time"))))
 
 
+def evaluation_rows(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    """The evaluable scored rows, pruned to what the metrics read and checkpointed once: exact AUROC
+    and average precision rank them in several passes, which then read saved rows instead of
+    recomputing the join to the vitals."""
+    df = scored_with_labels(spark, data_dir)
+    if "period" in by:
+        df = df.filter(F.col("period").isNotNull())
+    return materialize(E.evaluable(df).select(*by, "score_id", "label", "clean_score"))
+
+
 def _threshold(spark: SparkSession, data_dir: str) -> float:
     lim = limits(read_table(spark, data_dir, "monitor_limits"), "evaluation", {"operating_threshold": specs.OPERATING_THRESHOLD})
     return lim["operating_threshold"]
@@ -28,7 +38,7 @@ def _threshold(spark: SparkSession, data_dir: str) -> float:
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: counts, accuracy, precision, recall, F1, AUROC and average precision at the operating threshold."""
-    m = E.binary_metrics(scored_with_labels(spark, data_dir), ["run_name"], _threshold(spark, data_dir))
+    m = E.binary_metrics(evaluation_rows(spark, data_dir, ["run_name"]), ["run_name"], _threshold(spark, data_dir))
     return m.select("run_name", "rows", "tp", "fp", "fn", "tn", *E.METRICS)
 
 
@@ -45,8 +55,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_period_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, metric deltas from the first to the second half of the month, with notes."""
-    df = scored_with_labels(spark, data_dir).filter(F.col("period").isNotNull())
-    m = E.binary_metrics(df, ["run_name", "period"], _threshold(spark, data_dir))
+    m = E.binary_metrics(evaluation_rows(spark, data_dir, ["run_name", "period"]), ["run_name", "period"],
+                         _threshold(spark, data_dir))
     drops = limits(read_table(spark, data_dir, "monitor_limits"), "comparison", {"recall_drop": 0.05, "precision_drop": 0.05})
     return E.compare_evaluations(m, ["run_name"], drops=drops)
 
