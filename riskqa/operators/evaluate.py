@@ -239,9 +239,17 @@ def score_summary(df: DataFrame, by: list[str], threshold: float = specs.OPERATI
     return per.unionByName(delta.select(per.columns))
 
 
-def quality_outcome_summary(df: DataFrame, by: list[str], ranges: dict, features=specs.FEATURES,
-                            threshold: float = specs.OPERATING_THRESHOLD) -> DataFrame:
-    """Per group over all rows: rows missing a feature, rows out of range, positive and correct predictions."""
+def flag_rows(df: DataFrame, ranges: dict, features=specs.FEATURES, threshold: float = specs.OPERATING_THRESHOLD,
+              label: str = "label", score: str = "clean_score") -> DataFrame:
+    """Per-row quality and outcome flags.
+
+    ``missing_feature``: any feature null or NaN. ``out_of_range``: any ruled
+    column holds a number outside its inclusive range (null or unparsable
+    values are not violations). ``label_allowed``: the label is a class.
+    ``predicted_positive``: the score is at or above the threshold.
+    ``prediction_correct``: the label is a class and equals the prediction,
+    where a null score predicts the negative class.
+    """
     any_missing = F.lit(False)
     for f in features:
         any_missing = any_missing | F.col(f).isNull() | F.isnan(F.col(f))
@@ -249,14 +257,26 @@ def quality_outcome_summary(df: DataFrame, by: list[str], ranges: dict, features
     for c, (lo, hi) in ranges.items():
         v = clean_double(F.col(c))
         out_of_range = out_of_range | F.coalesce(v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi))), F.lit(False))
-    s = F.col("clean_score")
+    s = F.col(score)
     pred = F.when(s >= F.lit(threshold), F.lit(specs.POSITIVE)).otherwise(F.lit(specs.NEGATIVE))
-    correct = is_class(F.col("label")) & (pred == F.col("label"))
-    return df.groupBy(*by).agg(
-        _count_if(any_missing).alias("rows_missing_feature"),
-        _count_if(out_of_range).alias("rows_out_of_range"),
-        _count_if(F.coalesce(s >= F.lit(threshold), F.lit(False))).alias("positive_predictions"),
-        _count_if(correct).alias("correct_predictions"),
+    return df.withColumns({
+        "missing_feature": any_missing,
+        "out_of_range": out_of_range,
+        "label_allowed": F.coalesce(is_class(F.col(label)), F.lit(False)),
+        "predicted_positive": F.coalesce(s >= F.lit(threshold), F.lit(False)),
+        "prediction_correct": F.coalesce(is_class(F.col(label)) & (pred == F.col(label)), F.lit(False)),
+    })
+
+
+def quality_outcome_summary(df: DataFrame, by: list[str], ranges: dict, features=specs.FEATURES,
+                            threshold: float = specs.OPERATING_THRESHOLD) -> DataFrame:
+    """Per group over all rows: rows missing a feature, rows out of range, positive and correct predictions."""
+    flagged = flag_rows(df, ranges, features, threshold)
+    return flagged.groupBy(*by).agg(
+        _count_if(F.col("missing_feature")).alias("rows_missing_feature"),
+        _count_if(F.col("out_of_range")).alias("rows_out_of_range"),
+        _count_if(F.col("predicted_positive")).alias("positive_predictions"),
+        _count_if(F.col("prediction_correct")).alias("correct_predictions"),
     )
 
 

@@ -66,8 +66,9 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.score_summary(scored_with_labels(spark, data_dir), ["run_name"], _threshold(spark, data_dir))
 
 
-def quality_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: rows missing a feature, out-of-range rows, positive and correct predictions."""
+def _scored_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """Scored rows with canonical label and clean score, beside the features and ruled columns of
+    their records, and the dataset ranges of the columns the vitals carry."""
     scored = read_table(spark, data_dir, "scored_rows")
     vitals = read_table(spark, data_dir, "vitals")
     rng = ranges(read_table(spark, data_dir, "expectation_rules"), "dataset_ranges")
@@ -75,9 +76,24 @@ def quality_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = vitals.select(*[c for c in needed if c in vitals.columns])
     df = E.labeled_scores(scored, vitals).join(rec.drop(specs.RAW_LABEL), "record_id", "left")
     present = {c: v for c, v in rng.items() if c in vitals.columns}
+    return df, present
+
+
+def quality_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: rows missing a feature, out-of-range rows, positive and correct predictions."""
+    df, present = _scored_records(spark, data_dir)
     return E.quality_outcome_summary(df, ["run_name"], present, threshold=_threshold(spark, data_dir))
 
 
+def row_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored row: whether its record misses a feature or breaks a range, whether its label is a
+    class, and whether its thresholded score is positive and correct."""
+    df, present = _scored_records(spark, data_dir)
+    flagged = E.flag_rows(df, present, threshold=_threshold(spark, data_dir))
+    return flagged.select("score_id", "run_name", "record_id", "missing_feature", "out_of_range", "label_allowed",
+                          "predicted_positive", "prediction_correct")
+
+
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-independent digest and version tag of the vitals table."""
     return E.dataset_fingerprint(read_table(spark, data_dir, "vitals"), "vitals")
@@ -325,3 +341,29 @@ select run_name, row_number() over (order by round(recall, 4) desc, round(precis
     and l.params['feature_columns'] = c.params['feature_columns'], false) as same_setup
 from metrics left join latest l using (run_name) cross join chosen c
 """
+
+_RULED = ["heart_rate", "respiratory_rate", "body_temperature", "oxygen_saturation", "systolic_blood_pressure",
+          "diastolic_blood_pressure", "age", "weight_kg", "height_m"]
+
+
+def _outside(c: str) -> str:
+    r = ("(select {b} from expectation_rules where suite = 'dataset_ranges' and column_name = '" + c
+         + "' and expectation_type = 'expect_column_values_to_be_between' order by rule_id limit 1)")
+    return (f"coalesce(not isnan(v.{c}) and (v.{c} < {r.format(b='min_value')} or v.{c} > {r.format(b='max_value')}), false)")
+
+
+ROW_QUALITY_FLAGS_SQL = f"""
+with t as (select coalesce((select any_value(value) from monitor_limits where scope = 'evaluation'
+                            and limit_name = 'operating_threshold'), 0.5) as thr),
+b as (select s.score_id, s.run_name, s.record_id, case when isnan(s.score) then null else s.score end as score,
+             {_CANON} as label, v.* exclude (record_id, risk_category)
+      from scored_rows s left join vitals v using (record_id))
+select score_id, run_name, record_id,
+  ({" or ".join(f"{f} is null or isnan({f})" for f in specs.FEATURES)}) as missing_feature,
+  ({" or ".join(_outside(c) for c in _RULED)}) as out_of_range,
+  coalesce(label in ('high_risk', 'low_risk'), false) as label_allowed,
+  coalesce(score >= (select thr from t), false) as predicted_positive,
+  coalesce(label in ('high_risk', 'low_risk') and label = (case when score >= (select thr from t) then 'high_risk' else 'low_risk' end), false)
+    as prediction_correct
+from b v
+"""
