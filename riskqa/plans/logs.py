@@ -9,7 +9,7 @@ from riskqa import specs
 from riskqa.functions.times import parse_event_time
 from riskqa.operators import monitor
 from riskqa.session import job_output_dir
-from riskqa.sources import eventlog
+from riskqa.sources import eventlog, files
 from riskqa.sources.metric_text import parse_metric_lines, write_metric_text
 from riskqa.sources.tables import read_table, spread
 
@@ -28,6 +28,15 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(path).filter(F.col("status") == "valid").select("line_id", *INGEST_COLUMNS)
 
 
+def export_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the whole prediction log as JSON lines with null fields kept, for tools that read text
+    logs, and read it back in the log's own schema."""
+    events = read_table(spark, data_dir, "prediction_events")
+    path = job_output_dir(spark, "prediction_log_jsonl", out_dir)
+    files.write_events(events, path)
+    return files.read_events(spark, path, events.schema)
+
+
 def search_log_lines(spark: SparkSession, data_dir: str, client_id: str = "client-ward-01") -> DataFrame:
     """Failed-validation events of one client in the raw log lines."""
     lines = spread(read_table(spark, data_dir, "event_log_lines"))
@@ -139,3 +148,6 @@ select line_id, scrape_id, scraped_at, job,
          or regexp_matches(lower(raw), '^[+-]?(inf|infinity|nan)$') then raw::double end as value
 from s
 """
+
+# The export is exact: every event comes back with every field as it was.
+EXPORT_PREDICTION_LOG_SQL = "select * from prediction_events"

@@ -15,6 +15,7 @@ CASES = [
     ("search_log_lines", L.search_log_lines, L.SEARCH_LOG_LINES_SQL),
     ("ingest_prediction_log", L.ingest_prediction_log, L.INGEST_PREDICTION_LOG_SQL),
     ("load_metric_dumps", L.load_metric_dumps, L.LOAD_METRIC_DUMPS_SQL),
+    ("export_prediction_log", L.export_prediction_log, L.EXPORT_PREDICTION_LOG_SQL),
 ]
 
 
