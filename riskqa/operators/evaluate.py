@@ -56,6 +56,22 @@ def confusion_counts(df: DataFrame, by: list[str], threshold: float, label: str
     )
 
 
+def average_ranks(df: DataFrame, by: list[str], score: str = "clean_score", name: str = "rank",
+                  buckets: int | None = None) -> DataFrame:
+    """1-based ascending rank of each row's score within its group; tied scores share their mean rank.
+
+    Ranks come from running counts over distinct scores, joined back on
+    (group, score): the ranking work grows with distinct scores, and a score
+    held by a huge share of rows is one row on the ranked side, so the join
+    splits it rather than ordering it in one task.
+    """
+    counted = df.filter(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = running_sums(counted, list(by), F.col(score), {"_cum": F.col("_cnt")}, buckets=buckets)
+    mean_rank = (F.col("_cum") - F.col("_cnt")) + (F.col("_cnt") + 1) / F.lit(2.0)
+    ranks = ranked.select(*by, score, mean_rank.alias(name))
+    return df.join(ranks, [*by, score], "left")
+
+
 def auroc(df: DataFrame, by: list[str], label: str = "label", score: str = "clean_score",
           buckets: int | None = None) -> DataFrame:
     """Exact AUROC per group with tied scores sharing their mean rank; null when a class is absent."""

@@ -42,6 +42,12 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("run_name", "rows", "tp", "fp", "fn", "tn", *E.METRICS)
 
 
+def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the tie-aware average rank of every evaluable scored row, the quantity AUROC sums."""
+    rows = evaluation_rows(spark, data_dir, ["run_name"])
+    return E.average_ranks(rows, ["run_name"]).select("run_name", "score_id", "label", "clean_score", "rank")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the 2x2 confusion cells."""
     return E.confusion_matrix(scored_with_labels(spark, data_dir), ["run_name"], _threshold(spark, data_dir))
@@ -367,3 +373,9 @@ select score_id, run_name, record_id,
     as prediction_correct
 from b v
 """
+
+SCORE_RANKS_SQL = "with " + _BASE + """
+select run_name, score_id, label, score as clean_score,
+  rank() over (partition by run_name order by score) + (count(*) over (partition by run_name, score) - 1) / 2.0 as rank
+from ev
+"""

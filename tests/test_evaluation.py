@@ -13,6 +13,7 @@ CASES = [
     ("component_score", V.component_score, V.COMPONENT_SCORE_SQL),
     ("model_leaderboard", V.model_leaderboard, V.MODEL_LEADERBOARD_SQL),
     ("row_quality_flags", V.row_quality_flags, V.ROW_QUALITY_FLAGS_SQL),
+    ("score_ranks", V.score_ranks, V.SCORE_RANKS_SQL),
 ]
 
 
@@ -40,3 +41,14 @@ def test_outcome_summary_adds_up_row_flags(spark, data_root, folder):
         got = sums[r["run_name"]]
         assert (got["missing_feature"], got["out_of_range"], got["predicted_positive"], got["prediction_correct"]) == (
             r["rows_missing_feature"], r["rows_out_of_range"], r["positive_predictions"], r["correct_predictions"])
+
+
+def test_average_ranks_on_built_rows(spark):
+    from riskqa.operators.evaluate import average_ranks
+
+    df = spark.createDataFrame(
+        [("a", 1, 0.2), ("a", 2, 0.2), ("a", 3, 0.9), ("a", 4, 0.1), ("a", 5, None), ("b", 6, 0.5)],
+        "g string, id int, clean_score double",
+    )
+    got = {r["id"]: r["rank"] for r in average_ranks(df, ["g"], buckets=3).collect()}
+    assert got == {4: 1.0, 1: 2.5, 2: 2.5, 3: 4.0, 5: None, 6: 1.0}
