@@ -83,9 +83,26 @@ def degrade_dataset(df: DataFrame, order_by: str = "record_id", label: str = spe
     ).drop("_p")
 
 
+def stack_datasets(named: dict[str, DataFrame], name_col: str = "dataset") -> DataFrame:
+    """Union-all of named tables with a column naming each row's table; columns a table lacks are null.
+    The base of two-sided comparisons (baseline and current, splits side by side)."""
+    out = None
+    for name, df in named.items():
+        tagged = df.withColumn(name_col, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("stack_datasets needs at least one table")
+    return out
+
+
+def project_requests(df: DataFrame, n: int, order_by: str = "record_id", features=specs.FEATURES) -> DataFrame:
+    """The key and feature columns of the first ``n`` rows by ``order_by`` (a bounded top-k)."""
+    return df.orderBy(order_by).limit(n).select(order_by, *features)
+
+
 def derive_invalid_requests(df: DataFrame, n: int = 2000, order_by: str = "record_id", features=specs.FEATURES) -> DataFrame:
     """Feature rows of the first ``n`` records: even positions lose heart rate, odd ones get oxygen 135."""
-    head = df.orderBy(order_by).limit(n).select(order_by, *features)
+    head = project_requests(df, n, order_by, features)
     p = positions(head, order_by, name="_p", buckets=1)
     return p.withColumns(
         {

@@ -24,8 +24,8 @@ def clean_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five named splits of the cleaned vitals plus the degraded validation copy."""
     split = P.split_dataset(clean_vitals(spark, data_dir))
-    degraded = P.degrade_dataset(split.filter(F.col("dataset") == "validation")).withColumn("dataset", F.lit("validation_degraded"))
-    return split.unionByName(degraded).select(*DATASET_COLUMNS)
+    degraded = P.degrade_dataset(split.filter(F.col("dataset") == "validation").drop("dataset"))
+    return split.unionByName(P.stack_datasets({"validation_degraded": degraded})).select(*DATASET_COLUMNS)
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -49,3 +49,16 @@ def test_positions_are_exact_with_many_ranges(spark):
     df = spark.range(5000).selectExpr("id * 7 % 5003 as k").repartition(5)
     got = sorted((r.k, r.position) for r in positions(df, "k", buckets=13).collect())
     assert [p for _, p in got] == list(range(5000))
+
+
+def test_stack_and_project_on_built_rows(spark):
+    from riskqa.operators.prepare import project_requests, stack_datasets
+
+    a = spark.createDataFrame([(1, 60.0), (2, None)], "record_id long, heart_rate double")
+    b = spark.createDataFrame([(3, 70.0, "x")], "record_id long, heart_rate double, note string")
+    both = stack_datasets({"baseline": a, "current": b})
+    rows = sorted((r["dataset"], r["record_id"], r["heart_rate"], r["note"]) for r in both.collect())
+    assert rows == [("baseline", 1, 60.0, None), ("baseline", 2, None, None), ("current", 3, 70.0, "x")]
+    head = project_requests(both, 2, features=("heart_rate",))
+    assert head.columns == ["record_id", "heart_rate"]
+    assert [r["record_id"] for r in head.collect()] == [1, 2]
