@@ -68,8 +68,13 @@ def compare_period_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and period: mean and p10/p50/p90 of scores and prediction counts, with delta rows."""
-    return E.score_summary(scored_with_labels(spark, data_dir), ["run_name"], _threshold(spark, data_dir))
+    """Per run and period: mean and p10/p50/p90 of scores and prediction counts, with delta rows.
+
+    The scored rows are pruned to run, period and score and checkpointed once, so the ranking pass
+    of the exact percentiles and the final plan read saved rows instead of recomputing the join."""
+    rows = scored_with_labels(spark, data_dir).filter(F.col("clean_score").isNotNull() & F.col("period").isNotNull())
+    return E.score_summary(materialize(rows.select("run_name", "period", "clean_score")), ["run_name"],
+                           _threshold(spark, data_dir))
 
 
 def _scored_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
