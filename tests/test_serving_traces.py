@@ -61,3 +61,20 @@ def test_export_documents_nest_every_span(spark, data_root):
                 assert sp["kind"] in (2, 3)
             for a in sp["attributes"]:
                 assert len(a["value"]) <= 1
+
+
+def test_service_graph_counts_repeated_span_rows_once(spark):
+    from riskqa.operators.traces import service_graph
+
+    schema = ("span_id string, trace_id string, parent_span_id string, request_id string, service string, name string, "
+              "kind int, start_ns long, end_ns long, "
+              "attributes array<struct<key:string, string_value:string, int_value:long, double_value:double, bool_value:boolean>>")
+    attr = [("http.status_code", None, 200, None, None)]
+    client = ("c1", "t1", None, "r1", "caller", "POST /predict", 3, 100, 900, attr)
+    server = ("s1", "t1", "c1", "r1", "risk-serving", "predict", 2, 200, 800, attr)
+    # The same server span again with another attribute list: a distinct row, so it counts.
+    other = ("s1", "t1", "c1", "r1", "risk-serving", "predict", 2, 200, 800, [("http.status_code", None, 500, None, None)])
+    once = service_graph(spark.createDataFrame([client, server, server, client], schema)).collect()
+    assert [(r.edge, r.request_count) for r in once] == [("caller -> risk-serving", 1)]
+    twice = service_graph(spark.createDataFrame([client, server, other], schema)).collect()
+    assert [(r.edge, r.request_count) for r in twice] == [("caller -> risk-serving", 2)]
