@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqa import specs
-from riskqa.functions.values import DECIMAL_TEXT, clean_double, safe_div
+from riskqa.functions.values import DECIMAL_TEXT, clean_double
 
 
 def long_values(df: DataFrame, features=specs.FEATURES, side: str = "period") -> DataFrame:

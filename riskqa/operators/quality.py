@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskqa import specs
-from riskqa.functions.labels import canonical_label, is_class, lenient_label, strip_text
+from riskqa.functions.labels import canonical_label, lenient_label, strip_text
 from riskqa.functions.times import parse_record_time, period
-from riskqa.functions.values import clean_double, pct, safe_div
+from riskqa.functions.values import clean_double, pct
 from riskqa.operators.ordering import exact_quantiles
 
 DOUBLE_TYPES = ("double", "float")

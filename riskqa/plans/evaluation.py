@@ -10,7 +10,7 @@ from riskqa.functions.times import parse_record_time, period
 from riskqa.operators import evaluate as E
 from riskqa.operators import scoring
 from riskqa.session import job_output_dir, materialize
-from riskqa.sources.tables import limit_values, limits, ranges, read_table, read_vitals
+from riskqa.sources.tables import limit_values, limits, ranges, read_table
 
 
 def scored_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,3 @@
-import pytest
-
 from riskqa.plans import models as MP
 
 
