@@ -16,17 +16,18 @@ def deal_tiles(rows: DataFrame, group: list[str], item: str, tile_rows: int = TI
     """Deal the rows of each group so that every pair of the group meets in exactly one tile pair.
 
     A group of up to ``tile_rows`` rows is one tile. A larger one is cut by a hash of ``item`` into tiles, and each row is
-    sent to the pairs that hold its tile. Groups of one row are left out. Adds ``tile`` (the pair's number in its group)
-    and ``side``: 0 for rows of the pair's first tile, 1 for the second; a tile paired with itself has side 0 only. Pairs
-    to compare are those across the two sides, or those within side 0 where there is no side 1.
+    sent to the pairs that hold its tile. Groups of one row are left out. Adds ``tile`` (the pair's number in its group) and
+    ``side``: 0 where a tile is paired with itself and all its pairs are to be compared, else 1 for rows of the first tile
+    and 2 for rows of the second, to be compared across only.
     """
     sizes = rows.groupBy(*group).count().filter("count > 1")
     tiles = F.ceil(F.col("count") / tile_rows)
     own = F.pmod(F.xxhash64(item), F.col("tiles"))
     low, high = F.least("own", "other"), F.greatest("own", "other")
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") == low, 1).otherwise(2)
     other = rows.join(sizes.select(*group, tiles.alias("tiles")), group).withColumn("own", own)
     other = other.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    dealt = other.withColumn("tile", low * F.col("tiles") + high).withColumn("side", (F.col("own") > low).cast("int"))
+    dealt = other.withColumn("tile", low * F.col("tiles") + high).withColumn("side", side)
     return dealt.drop("own", "other", "tiles")
 
 

@@ -34,7 +34,7 @@ def scaled_hash(value: Column) -> Column:
 def kd_shards(rows: DataFrame, dimensions: list[str], n_shards: int, *, weight: str, text_hash: str, row_key: str) -> DataFrame:
     """``rows`` with ``shard``, from 0 to ``n_shards - 1``, of nearly equal sums of ``weight``.
 
-    ``dimensions`` are columns from 0 to 1. Rows with equal ``text_hash`` and dimensions stay in one shard unless they
+    ``dimensions`` are columns from 0 to 1; null counts as 0, values beyond as the nearer end. Rows with equal ``text_hash`` and dimensions stay in one shard unless they
     outweigh ``WHOLE_SHARE`` of it. Columns named ``shard``, ``leaves``, ``place`` are replaced. An empty table stays empty.
     """
     top = F.lit((1 << 2 * DIGIT_BITS) - 1)
@@ -47,7 +47,7 @@ def kd_shards(rows: DataFrame, dimensions: list[str], n_shards: int, *, weight:
         nodes = saved(out.filter("leaves > 1").groupBy("shard", "leaves").agg(widest.alias("axis"), F.sum(weight).alias("total")))
         placed = out.join(F.broadcast(nodes.select("shard", "axis")), "shard", "left")  # at most one row per shard
         value = F.coalesce(F.element_at(F.array(*dimensions), F.coalesce("axis", F.lit(1))), F.lit(0.0))
-        place = (value * top).cast("long") * (1 << 2 * DIGIT_BITS) + low_digits
+        place = (F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * top).cast("long") * (1 << 2 * DIGIT_BITS) + low_digits
         placed = saved(placed.withColumn("place", place).drop("axis"))
         cuts = weighted_cuts(placed, nodes, weight)
         # The left child keeps the node's number, the right one starts after the left child's shards

@@ -104,12 +104,13 @@ def links_of_tiles(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
         found.append(links_between(rows[i], rows[i + shift], max_distance))
     for a, b in zip(starts[~small], ends[~small], strict=True):
         tile = rows[a:b]
-        left = tile[tile[:, 3] == 0, 4]
-        right = tile[tile[:, 3] == 1, 4]
-        other = right if len(right) else left
+        within = tile[0, 3] == 0
+        left = tile[tile[:, 3] < 2, 4]
+        right = tile[tile[:, 3] == 2, 4]
+        other = left if within else right
         i, j = np.nonzero(np.bitwise_count((left[:, None] ^ other[None, :]).view(np.uint64)) <= max_distance)
         nodes = np.concatenate([left, right])
-        root = local_roots(len(nodes), i, j + (len(left) if len(right) else 0))
+        root = local_roots(len(nodes), i, j + (0 if within else len(left)))
         moved = root != np.arange(len(root))
         found.append(np.column_stack([nodes[moved], nodes[root[moved]]]))
     pairs = np.concatenate(found)

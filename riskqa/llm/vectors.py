@@ -78,9 +78,9 @@ def grid_cells(distinct: DataFrame, axes, threshold: float) -> DataFrame:
 def compare_tile(rows: pa.Table, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of a tile that are linked, as index pairs, and the root of each row's cluster in the tile."""
     side, visitor = rows["side"].to_numpy(), rows["visitor"].to_numpy()
-    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-    within = not len(right)
-    right = left if within else right
+    within = side[0] == 0
+    left = np.flatnonzero(side < 2)
+    right = left if within else np.flatnonzero(side == 2)
     vectors = unit(matrix(rows["vector"].combine_chunks()))
     turned = vectors @ axes
     squares = np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1]
