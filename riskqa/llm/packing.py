@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -28,6 +29,8 @@ REMEMBERED = 500_000
 
 LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 SPACE_IN_A_GAP = re.compile(r"\s (?:\s|\Z)")
+# How a byte-level tokenizer splits text before it merges.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AFTER_TEXT = re.compile(r"(?<!\s)(?= )")
 
 
@@ -47,24 +50,40 @@ class Remembered(dict):
         return ids
 
 
+def bytes_of_letters() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: visible Latin-1 characters are themselves, the others
+    follow from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
     Such a tokenizer never joins text across a space that follows a visible character, so a document's ids are those
-    of its words, each with the space before it. Documents with special tokens are encoded as a whole.
+    of its words, each with the space before it. Words are merged by a second, faster reader of the same vocabulary,
+    whose ids have to be in merge order. Documents with special tokens are encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first, self.later = Remembered(self.whole, ""), Remembered(self.whole, " ")
+        letters = bytes_of_letters()
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in self.special}
+        self.merged = Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.first, self.later = Remembered(self.part, ""), Remembered(self.part, " ")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def part(self, text: str) -> bytes:
+        return array("I", self.merged(text)).tobytes()
+
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return self.whole(text)
