@@ -83,8 +83,8 @@ def auroc(df: DataFrame, by: list[str], label: str = "label", score: str = "clea
     mean_rank = (F.col("_cum") - F.col("_cnt")) + (F.col("_cnt") + 1) / F.lit(2.0)
     sums = ranked.groupBy(*by).agg(
         F.sum(F.col("_pos") * mean_rank).alias("_rank_sum"),
-        F.sum("_pos").alias("_p"),
-        F.sum(F.col("_cnt") - F.col("_pos")).alias("_n"),
+        F.sum("_pos").cast("double").alias("_p"),  # their products overflow a long from about 3 billion rows on
+        F.sum(F.col("_cnt") - F.col("_pos")).cast("double").alias("_n"),
     )
     value = (F.col("_rank_sum") - F.col("_p") * (F.col("_p") + 1) / F.lit(2.0)) / (F.col("_p") * F.col("_n"))
     return sums.select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0), value).alias("auroc"))

@@ -30,11 +30,10 @@ def with_training_columns(df: DataFrame, label: str = specs.LABEL) -> DataFrame:
     labeled = df.filter(F.col(label).isin(*specs.CLASSES)).withColumn(
         LABEL_INDEX, F.when(F.col(label) == specs.POSITIVE, 1.0).otherwise(0.0)
     )
-    counts = labeled.groupBy(LABEL_INDEX).agg(F.count(F.lit(1)).alias("_class_n"))
-    total = counts.agg(F.sum("_class_n").alias("_total"))
-    w = counts.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
-    weights = w.select(LABEL_INDEX, (F.col("_total") / (F.lit(2.0) * F.col("_class_n"))).alias(WEIGHT))
-    return labeled.join(weights, LABEL_INDEX)
+    counts = {r[LABEL_INDEX]: r["count"] for r in labeled.groupBy(LABEL_INDEX).count().collect()}  # two rows
+    total = sum(counts.values())
+    negative, positive = (total / (2.0 * counts[i]) if i in counts else 0.0 for i in (0.0, 1.0))
+    return labeled.withColumn(WEIGHT, F.when(F.col(LABEL_INDEX) == 1.0, positive).otherwise(negative))
 
 
 def _stages(features, impute: bool, scale: bool) -> tuple[list, str]:
@@ -68,11 +67,13 @@ def logistic_pipeline(features=specs.FEATURES, max_iter: int = 500, impute: bool
     return Pipeline(stages=stages + [lr])
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit on the labeled, weighted rows, spread over the cluster and cached for the passes of the fit."""
-    from riskqa.sources.tables import spread
+def fit(pipeline: Pipeline, train: DataFrame, key: str = "record_id", partitions: int = 32) -> PipelineModel:
+    """Fit on the labeled, weighted rows, cached for the passes of the fit.
 
-    prepared = spread(with_training_columns(train)).persist()
+    The rows lie in a fixed number of partitions by ``key``, in its order, so that the same rows and seed give the same
+    model on any number of cores. Choose ``partitions`` to suit the table, and keep it to repeat a result.
+    """
+    prepared = with_training_columns(train).repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         return pipeline.fit(prepared)
     finally:

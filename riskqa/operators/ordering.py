@@ -86,12 +86,17 @@ def running_sums(
         *[F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in sums],
     )
 
-    orders = [F.col(_KEY)] + list(tie_breakers or [])
+    # The double key only picks the range; large whole numbers keep their exact order inside it
+    exact = order_by.desc_nulls_first() if descending else order_by.asc_nulls_first()
+    orders = [exact] + list(tie_breakers or [])
     w_run = Window.partitionBy(*partition_by, _BUCKET).orderBy(*orders).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = base.select("*", *[F.sum(f"_v_{n}").over(w_run).alias(f"_r_{n}") for n in sums])
-    joined = _null_safe_join(running, offsets, list(partition_by) + [_BUCKET])
+    if partition_by:
+        joined = _null_safe_join(running, offsets, list(partition_by) + [_BUCKET])
+    else:  # one offset per range: no second shuffle of the rows
+        joined = _null_safe_join(running, F.broadcast(offsets), [_BUCKET])
     out = joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_r_{n}") + F.col(f"_o_{n}")).alias(n) for n in sums],

@@ -40,7 +40,7 @@ EVENTS_TO_SPANS_SQL = """
 with e as (select trace_id as raw, request_id, epoch_ns(try_cast("timestamp" as timestamptz)) as t, latency_ms as l
            from prediction_events where try_cast("timestamp" as timestamptz) is not null),
 s as (select *, unnest([
-  {'c': 'POST /predict', 's': 'predict', 'cs': 'caller', 'ss': 'serving', 'o': 0.0, 'd': l, 'h': 'predict', 'root': true},
+  {'c': 'POST /predict', 's': 'POST /predict', 'cs': 'caller', 'ss': 'serving', 'o': 0.0, 'd': l, 'h': 'predict', 'root': true},
   {'c': 'validate_payload', 's': 'validate_payload', 'cs': 'serving', 'ss': 'validator', 'o': 0.0, 'd': 8.0, 'h': 'validate_payload', 'root': false},
   {'c': 'score_model', 's': 'score_model', 'cs': 'serving', 'ss': 'model runtime', 'o': 10.0, 'd': greatest(5.0, l - 35), 'h': 'score_model', 'root': false},
   {'c': 'emit_observability', 's': 'emit_observability', 'cs': 'serving', 'ss': 'telemetry pipeline', 'o': greatest(20.0, l - 20), 'd': 12.0, 'h': 'emit_observability', 'root': false}

@@ -57,6 +57,11 @@ def job_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
+def stream_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder of a stream's sinks and checkpoint: the same for every call with one ``out_dir``, so that it resumes."""
+    return f"{out_dir.rstrip('/')}/{job}" if out_dir else job_output_dir(spark, job)
+
+
 def materialize(df):
     """Cut a derived table's lineage with a reliable checkpoint in the shared folder.
 
