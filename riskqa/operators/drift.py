@@ -67,7 +67,8 @@ def feature_histograms(long: DataFrame, features=specs.FEATURES, bins: int = 5)
     hi = F.when(F.col("_min").isNull(), F.lit(float(bins))).when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max"))
     edges = grid.select("feature", "_order", F.array(*_edges(lo, hi, bins)).alias("edges"))
     e = [F.col("edges")[i] for i in range(bins + 1)]
-    counted = long.join(edges, "feature").select("feature", "side", _bin_of(F.col("value"), e).alias("bin"))
+    # The edges have one row per feature, so the values need no shuffle on it
+    counted = long.join(F.broadcast(edges), "feature").select("feature", "side", _bin_of(F.col("value"), e).alias("bin"))
     counts = counted.groupBy("feature", "bin").agg(
         F.sum(F.when(F.col("side") == "baseline", 1).otherwise(0)).cast("long").alias("baseline_count"),
         F.sum(F.when(F.col("side") == "current", 1).otherwise(0)).cast("long").alias("current_count"),
@@ -110,7 +111,7 @@ def baseline_profile(long: DataFrame, bins: int = 5) -> DataFrame:
     hi = F.when(F.col("_min") == F.col("_max"), F.col("_min") + 1).otherwise(F.col("_max"))
     edges = stats.select("feature", "mean", F.array(*_edges(F.col("_min"), hi, bins)).alias("edges"))
     e = [F.col("edges")[i] for i in range(bins + 1)]
-    counts = base.join(edges.select("feature", "edges"), "feature").groupBy("feature", _bin_of(F.col("value"), e).alias("bin")).agg(
+    counts = base.join(F.broadcast(edges.select("feature", "edges")), "feature").groupBy("feature", _bin_of(F.col("value"), e).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
     cells = edges.select(
@@ -140,7 +141,7 @@ def drift_against_profile(values: DataFrame, profile: DataFrame, compat: bool =
         F.sort_array(F.collect_list(F.struct("bin", "lower", "upper"))).alias("_bins"),
     )
     nbins = F.size("_bins")
-    j = values.join(frozen.select("feature", "_lo", "_hi", "_bins"), "feature")
+    j = values.join(F.broadcast(frozen.select("feature", "_lo", "_hi", "_bins")), "feature")
     v = F.col("value")
     inner = F.aggregate(
         F.col("_bins"), F.lit(0),

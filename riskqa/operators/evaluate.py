@@ -117,7 +117,8 @@ def average_precision(df: DataFrame, by: list[str], tie_breaker: str, label: str
     )
 
 
-def _rates(c: DataFrame, by: list[str]) -> DataFrame:
+def rates(c: DataFrame, by: list[str]) -> DataFrame:
+    """Accuracy, precision, recall and F1 from confusion counts."""
     precision = safe_div(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = safe_div(F.col("tp"), F.col("tp") + F.col("fn"))
     return c.select(
@@ -137,7 +138,7 @@ def binary_metrics(df: DataFrame, by: list[str], threshold: float = specs.OPERAT
     Rows without a class label or with a null or NaN score are dropped first.
     """
     ev = evaluable(df, label, score)
-    counts = _rates(confusion_counts(ev, by, threshold, label, score), by)
+    counts = rates(confusion_counts(ev, by, threshold, label, score), by)
     au = auroc(ev, by, label, score, buckets)
     ap = average_precision(ev, by, tie_breaker, label, score, buckets)
     return counts.join(au, by, "left").join(ap, by, "left")

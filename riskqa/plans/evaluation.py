@@ -31,17 +31,23 @@ def evaluation_rows(spark: SparkSession, data_dir: str, by: list[str]) -> DataFr
     return materialize(E.evaluable(df).select(*by, "score_id", "label", "clean_score"))
 
 
-def _threshold(spark: SparkSession, data_dir: str) -> float:
+def operating_threshold(spark: SparkSession, data_dir: str) -> float:
     lim = limits(read_table(spark, data_dir, "monitor_limits"), "evaluation", {"operating_threshold": specs.OPERATING_THRESHOLD})
     return lim["operating_threshold"]
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: counts, accuracy, precision, recall, F1, AUROC and average precision at the operating threshold."""
-    m = E.binary_metrics(evaluation_rows(spark, data_dir, ["run_name"]), ["run_name"], _threshold(spark, data_dir))
+    m = E.binary_metrics(evaluation_rows(spark, data_dir, ["run_name"]), ["run_name"], operating_threshold(spark, data_dir))
     return m.select("run_name", "rows", "tp", "fp", "fn", "tn", *E.METRICS)
 
 
+def operating_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: counts, accuracy, precision, recall and F1 at the operating threshold, in one aggregate without ranks."""
+    rows = E.evaluable(scored_with_labels(spark, data_dir))
+    return E.rates(E.confusion_counts(rows, ["run_name"], operating_threshold(spark, data_dir)), ["run_name"])
+
+
 def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the tie-aware average rank of every evaluable scored row, the quantity AUROC sums."""
     rows = evaluation_rows(spark, data_dir, ["run_name"])
@@ -50,7 +56,7 @@ def score_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the 2x2 confusion cells."""
-    return E.confusion_matrix(scored_with_labels(spark, data_dir), ["run_name"], _threshold(spark, data_dir))
+    return E.confusion_matrix(scored_with_labels(spark, data_dir), ["run_name"], operating_threshold(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_period_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, metric deltas from the first to the second half of the month, with notes."""
     m = E.binary_metrics(evaluation_rows(spark, data_dir, ["run_name", "period"]), ["run_name", "period"],
-                         _threshold(spark, data_dir))
+                         operating_threshold(spark, data_dir))
     drops = limits(read_table(spark, data_dir, "monitor_limits"), "comparison", {"recall_drop": 0.05, "precision_drop": 0.05})
     return E.compare_evaluations(m, ["run_name"], drops=drops)
 
@@ -74,7 +80,7 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     of the exact percentiles and the final plan read saved rows instead of recomputing the join."""
     rows = scored_with_labels(spark, data_dir).filter(F.col("clean_score").isNotNull() & F.col("period").isNotNull())
     return E.score_summary(materialize(rows.select("run_name", "period", "clean_score")), ["run_name"],
-                           _threshold(spark, data_dir))
+                           operating_threshold(spark, data_dir))
 
 
 def _scored_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
@@ -93,14 +99,14 @@ def _scored_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict
 def quality_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: rows missing a feature, out-of-range rows, positive and correct predictions."""
     df, present = _scored_records(spark, data_dir)
-    return E.quality_outcome_summary(df, ["run_name"], present, threshold=_threshold(spark, data_dir))
+    return E.quality_outcome_summary(df, ["run_name"], present, threshold=operating_threshold(spark, data_dir))
 
 
 def row_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scored row: whether its record misses a feature or breaks a range, whether its label is a
     class, and whether its thresholded score is positive and correct."""
     df, present = _scored_records(spark, data_dir)
-    flagged = E.flag_rows(df, present, threshold=_threshold(spark, data_dir))
+    flagged = E.flag_rows(df, present, threshold=operating_threshold(spark, data_dir))
     return flagged.select("score_id", "run_name", "record_id", "missing_feature", "out_of_range", "label_allowed",
                           "predicted_positive", "prediction_correct")
 
@@ -176,7 +182,7 @@ def degradation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "scored_rows")
     vitals = read_table(spark, data_dir, "vitals")
     rng = ranges(read_table(spark, data_dir, "expectation_rules"), "dataset_ranges")
-    thr = _threshold(spark, data_dir)
+    thr = operating_threshold(spark, data_dir)
     rec = vitals.select("record_id", *specs.FEATURES, *[c for c in rng if c in vitals.columns and c not in specs.FEATURES])
     df = E.labeled_scores(scored, vitals).join(rec, "record_id", "left")
     df = df.withColumn("period", period(parse_record_time(F.col("record_time")))).filter(F.col("period").isNotNull())
@@ -217,7 +223,7 @@ def degradation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) over views named after the tables.
 
 _STRIP = r"regexp_replace(v.risk_category, '^[\s\pZ\x{0085}]+|[\s\pZ\x{0085}]+$', '', 'g')"
-_CANON = (
+CANONICAL_LABEL_SQL = (
     f"(case when v.risk_category is null or lower({_STRIP}) in ('', 'nan', 'none', '<na>') then null "
     f"when {_STRIP} in ('High Risk', 'high_risk') then 'high_risk' "
     f"when {_STRIP} in ('Low Risk', 'low_risk') then 'low_risk' else 'invalid' end)"
@@ -229,7 +235,7 @@ _PERIOD = (
 )
 _BASE = f"""
 base as (select s.run_name, s.score_id, case when isnan(s.score) then null else s.score end as score,
-                {_CANON} as label, {_PERIOD} as period
+                {CANONICAL_LABEL_SQL} as label, {_PERIOD} as period
          from scored_rows s left join vitals v using (record_id)),
 ev as (select * from base where label in ('high_risk', 'low_risk') and score is not null)
 """
@@ -367,7 +373,7 @@ ROW_QUALITY_FLAGS_SQL = f"""
 with t as (select coalesce((select any_value(value) from monitor_limits where scope = 'evaluation'
                             and limit_name = 'operating_threshold'), 0.5) as thr),
 b as (select s.score_id, s.run_name, s.record_id, case when isnan(s.score) then null else s.score end as score,
-             {_CANON} as label, v.* exclude (record_id, risk_category)
+             {CANONICAL_LABEL_SQL} as label, v.* exclude (record_id, risk_category)
       from scored_rows s left join vitals v using (record_id))
 select score_id, run_name, record_id,
   ({" or ".join(f"{f} is null or isnan({f})" for f in specs.FEATURES)}) as missing_feature,

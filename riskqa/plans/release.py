@@ -10,7 +10,7 @@ from riskqa import specs
 from riskqa.operators import monitor
 from riskqa.operators import release as R
 from riskqa.plans import drift as drift_jobs
-from riskqa.plans.evaluation import evaluate_runs
+from riskqa.plans.evaluation import operating_rates
 from riskqa.sources.tables import limits, ranges, read_table
 
 
@@ -31,7 +31,7 @@ def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.release_checks(
         read_table(spark, data_dir, "model_contracts"),
         read_table(spark, data_dir, "model_runs"),
-        evaluate_runs(spark, data_dir),
+        operating_rates(spark, data_dir),
         current,
         contract_regression(spark, data_dir),
         _limits(spark, data_dir, "release", specs.RELEASE_LIMITS),
