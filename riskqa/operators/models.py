@@ -7,7 +7,8 @@ that serving can pass features by name in training order.
 
 from __future__ import annotations
 
-import json
+import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,13 +17,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqa import specs
 
 LABEL_INDEX = "_label"
 WEIGHT = "_weight"
+PUBLISHED = "published_at timestamp, path string, features array<string>, threshold double, metrics map<string,double>"
 
 
 def with_training_columns(df: DataFrame, label: str = specs.LABEL) -> DataFrame:
@@ -92,20 +94,28 @@ def predict(model: PipelineModel, df: DataFrame, threshold: float | Callable = s
     )
 
 
-def publish(model: PipelineModel, path: str, features, threshold: float, metrics: dict | None = None) -> None:
-    """Save the fitted pipeline and a metadata record (feature order, threshold, metrics) beside it."""
-    from pyspark.sql import SparkSession
+def publish(model: PipelineModel, folder: str, features, threshold: float, metrics: dict | None = None,
+            published_at: dt.datetime | None = None) -> None:
+    """Save the fitted pipeline below ``folder``, then list it there with its feature order, threshold, metrics and time.
 
-    model.save(f"{path}/model")
-    session = SparkSession.getActiveSession()
-    meta = {"features": list(features), "threshold": float(threshold), "metrics": metrics or {}}
-    session.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    A model is listed only once it is saved whole, so that serving jobs never find half of one.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    model.save(path)
+    row = (published_at or dt.datetime.now(dt.timezone.utc), path, list(features), float(threshold), metrics or {})
+    SparkSession.getActiveSession().createDataFrame([row], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{folder}/published")
+
+
+def published_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of models published below ``folder``; empty if there are none yet."""
+    spark.createDataFrame([], PUBLISHED).write.mode("ignore").parquet(f"{folder}/published")
+    return spark.read.schema(PUBLISHED).parquet(f"{folder}/published")
 
 
-def load_published(spark, path: str) -> tuple[PipelineModel, dict]:
-    model = PipelineModel.load(f"{path}/model")
-    meta = json.loads(spark.read.text(f"{path}/metadata").first().value)
-    return model, meta
+def newest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The model published last, or None."""
+    row = published_models(spark, folder).orderBy(F.desc("published_at"), "path").first()
+    return PipelineModel.load(row.path) if row else None
 
 
 class LinearRiskModel:

@@ -9,9 +9,10 @@ from riskqa import specs
 from riskqa.operators import drift as D
 from riskqa.operators import monitor
 from riskqa.operators.quality import with_record_period
-from riskqa.session import job_output_dir
+from riskqa.session import job_output_dir, lasting_dir
 from riskqa.sources.metric_text import write_metric_text
 from riskqa.sources.tables import limits, read_table, read_vitals
+from riskqa.sources.versions import newest, store
 
 
 def vitals_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +52,9 @@ def detect_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A frozen per-feature profile of the baseline vitals, stored as a table for later drift jobs."""
     profile = D.baseline_profile(vitals_values(spark, data_dir))
-    path = job_output_dir(spark, "baseline_profile", out_dir)
-    profile.write.parquet(path)
-    return spark.read.parquet(path)
+    path = lasting_dir(spark, "baseline_profile", out_dir)
+    store(profile, path)
+    return newest(spark.read.parquet(path))
 
 
 def drift_against_profile(spark: SparkSession, data_dir: str) -> DataFrame:

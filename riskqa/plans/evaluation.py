@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 from riskqa.functions.times import parse_record_time, period
+from riskqa.operators import calibration
 from riskqa.operators import evaluate as E
 from riskqa.operators import scoring
-from riskqa.session import job_output_dir, materialize
+from riskqa.session import lasting_dir, materialize
 from riskqa.sources.tables import limit_values, limits, ranges, read_table
+from riskqa.sources.versions import newest, store
 
 
 def scored_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,22 +125,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Evaluate and fingerprint each run, and store run records partitioned by run name.
-
-    The record table is seeded with the logged runs, then each evaluated run
-    replaces the partition of the same name (dynamic partition overwrite).
-    """
-    runs = read_table(spark, data_dir, "model_runs")
-    latest = E.latest_runs(runs)
-    path = job_output_dir(spark, "run_records", out_dir)
-    seed = latest.select(
-        "params",
-        F.col("metrics"),
-        F.lit(None).cast("string").alias("dataset_version"),
-        "run_name",
-    )
-    seed.write.partitionBy("run_name").parquet(path)
-
+    """Evaluate and fingerprint each run and store its record; a run's newest record replaces earlier ones under ``out_dir``."""
+    latest = E.latest_runs(read_table(spark, data_dir, "model_runs"))
+    path = lasting_dir(spark, "run_records", out_dir)
     metrics = evaluate_runs(spark, data_dir)
     scored = read_table(spark, data_dir, "scored_rows")
     fp = E.dataset_fingerprint(scored, F.col("run_name"), by=["run_name"]).select("run_name", "version")
@@ -154,11 +143,16 @@ def record_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
             "run_name",
         )
     )
-    rec.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_name").parquet(path)
-    stored = spark.read.parquet(path)
+    store(rec, path)
+    stored = newest(spark.read.parquet(path), ("run_name",))
     return stored.join(names, "run_name", "left_semi").select("run_name", "params", "metrics", "dataset_version")
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and distinct score, the probability of high risk that fits the labels best without ever falling."""
+    return calibration.calibrate_scores(E.evaluable(scored_with_labels(spark, data_dir)))
+
+
 def hinge_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based hinge risk score per vitals record."""
     return scoring.hinge_score(read_table(spark, data_dir, "vitals")).select("record_id", "score")
@@ -266,6 +260,16 @@ metrics as (select {keys}, rows, tp, fp, fn, tn, coalesce((tp + tn) / nullif(row
 
 EVALUATE_RUNS_SQL = "with " + _BASE + "," + _metrics_sql("run_name") + " select * from metrics"
 
+# Isotonic regression by its min-max formula over all intervals of scores
+CALIBRATE_SCORES_SQL = "with " + _BASE + """,
+c as (select run_name, score, count(*) as rows, count(*) filter (where label = 'high_risk') as positives from ev group by all),
+s as (select *, sum(rows) over w as n, sum(positives) over w as p from c window w as (partition by run_name order by score)),
+pairs as (select a.run_name, a.score as low, b.score as high, (b.p - a.p + a.positives) / (b.n - a.n + a.rows) as share
+          from s a join s b on a.run_name = b.run_name and a.score <= b.score),
+least as (select run_name, high as score, min(share) over (partition by run_name, low order by high desc) as v from pairs)
+select run_name, score, rows, positives, max(v) as calibrated from c join least using (run_name, score) group by all
+"""
+
 CONFUSION_MATRIX_SQL = "with " + _BASE + """
 select run_name, a.actual, a.predicted,
   count(ev.run_name) filter (where ev.label = a.actual and (case when ev.score >= 0.5 then 'high_risk' else 'low_risk' end) = a.predicted) as count

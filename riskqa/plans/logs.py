@@ -9,7 +9,7 @@ from riskqa import specs
 from riskqa.functions.times import parse_event_time
 from riskqa.operators import monitor
 from riskqa.session import job_output_dir
-from riskqa.sources import eventlog, files
+from riskqa.sources import eventlog, extracts, files
 from riskqa.sources.metric_text import parse_metric_lines, write_metric_text
 from riskqa.sources.tables import read_table, spread
 
@@ -28,6 +28,15 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(path).filter(F.col("status") == "valid").select("line_id", *INGEST_COLUMNS)
 
 
+def load_raw_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The archived text extracts of the vitals as one typed table; malformed lines go to a table of their own with a reason."""
+    parsed = extracts.parse_extract_lines(read_table(spark, data_dir, "extract_lines"))
+    path = job_output_dir(spark, "raw_extract", out_dir)
+    marked = parsed.withColumn("malformed", F.col("reason").isNotNull())
+    marked.write.partitionBy("malformed").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path).filter("not malformed").drop("reason", "malformed")
+
+
 def export_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole prediction log as JSON lines with null fields kept, for tools that read text
     logs, and read it back in the log's own schema."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from riskqa.operators import evaluate as E
 from riskqa.operators import models as M
 from riskqa.operators import prepare as P
 from riskqa.operators import requests as R
-from riskqa.plans.prepare import prepare_datasets
-from riskqa.session import job_output_dir
+from riskqa.plans.prepare import clean_vitals, prepare_datasets
+from riskqa.session import lasting_dir, materialize
 from riskqa.sources.tables import ranges, read_table, spread
 
 
@@ -37,7 +40,7 @@ def train_risk_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train the baseline forest, publish it with feature order and threshold, and score the evaluation split."""
     splits = _splits(spark, data_dir)
     model = fit_risk_forest(spark, data_dir, splits)
-    M.publish(model, job_output_dir(spark, "risk_forest", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD)
+    M.publish(model, lasting_dir(spark, "models", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD)
     return M.predict(model, _split(spark, data_dir, "evaluation", splits), keep=["record_id"])
 
 
@@ -72,30 +75,77 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, cap: int = 50_000, o
     scored = scored.withColumn("clean_score", F.col("score")).withColumn("_g", F.lit(1))
     m = E.binary_metrics(scored, ["_g"], specs.OPERATING_THRESHOLD, tie_breaker="score_id")
     row = m.select("precision", "recall", "auroc").first()
-    path = job_output_dir(spark, "published_models", out_dir)
-    M.publish(model, path, specs.FEATURES, specs.OPERATING_THRESHOLD, row.asDict())
+    M.publish(model, lasting_dir(spark, "models", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD, row.asDict())
     return m.select(
         F.array(*[F.lit(f) for f in specs.FEATURES]).alias("features"),
         F.lit(specs.OPERATING_THRESHOLD).alias("threshold"), "precision", "recall", "auroc",
     )
 
 
-def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the accepted serving requests with the baseline forest at each version's contract threshold."""
+def accepted_features(spark: SparkSession, requests: DataFrame, data_dir: str, keep: list[str]) -> DataFrame:
+    """The requests within the serving bounds, with their features as numbers."""
     bounds = ranges(read_table(spark, data_dir, "expectation_rules"), "serving_bounds")
-    requests = R.assign_correlation_ids(spread(read_table(spark, data_dir, "serving_requests")))
     accepted = R.quarantine_requests(requests, bounds).filter("accepted")
     v = J.parse(F.col("payload"))
-    feats = accepted.select(
-        "call_id", "request_id", "model_version", *[J.numeric_value(v, f).alias(f) for f in specs.FEATURES]
-    )
-    contracts = read_table(spark, data_dir, "model_contracts").select("model_version", "threshold")
-    rows = feats.join(contracts, "model_version")
-    model = fit_risk_forest(spark, data_dir)
+    return accepted.select(*keep, *[J.numeric_value(v, f).alias(f) for f in specs.FEATURES])
+
+
+def predict_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the accepted serving requests at each version's contract threshold.
+
+    The newest model published under ``out_dir`` answers them. If there is none, the baseline forest is trained and
+    published there first, so that the next call only loads it.
+    """
+    requests = R.assign_correlation_ids(spread(read_table(spark, data_dir, "serving_requests")))
+    feats = accepted_features(spark, requests, data_dir, ["call_id", "request_id", "model_version"])
+    rows = feats.join(read_table(spark, data_dir, "model_contracts").select("model_version", "threshold"), "model_version")
+    folder = lasting_dir(spark, "models", out_dir)
+    model = M.newest_model(spark, folder)
+    if model is None:
+        M.publish(fit_risk_forest(spark, data_dir), folder, specs.FEATURES, specs.OPERATING_THRESHOLD)
+        model = M.newest_model(spark, folder)
     return M.predict(model, rows, threshold=F.col("threshold"),
                      keep=["call_id", "request_id", "model_version", "threshold"])
 
 
+# The Sundays on which the risk model is retrained.
+RETRAINED_AT = tuple(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (8, 15, 22, 29))
+
+
+def serve_retrained_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, times=RETRAINED_AT) -> DataFrame:
+    """Each serving request answered by the newest model published before it, models being retrained at ``times``.
+
+    A model learns from all cleaned vitals with an earlier timestamp; without both classes none is published. Rejected
+    requests get status 422, requests before the first model 503. Models already published under ``out_dir`` are not refitted.
+    """
+    folder = lasting_dir(spark, "weekly_models", out_dir)
+    known = {r.at for r in M.published_models(spark, folder).select(F.unix_seconds("published_at").alias("at")).collect()}
+    rows = materialize(clean_vitals(spark, data_dir).select("record_id", "timestamp", *specs.FEATURES, specs.LABEL))
+    for at in times:
+        past = rows.filter(F.col("timestamp") < F.lit(at))
+        if int(at.timestamp()) not in known and past.select(specs.LABEL).distinct().count() == len(specs.CLASSES):
+            model = M.fit(M.forest_pipeline(trees=40, depth=5, min_leaf=5, seed=42), past)
+            M.publish(model, folder, specs.FEATURES, specs.OPERATING_THRESHOLD, published_at=at)
+
+    requests = read_table(spark, data_dir, "serving_requests")
+    accepted = materialize(accepted_features(spark, R.assign_correlation_ids(requests), data_dir, ["call_id", "received_at"]))
+    models = M.published_models(spark, folder).orderBy("published_at").collect()  # one row per retraining
+    scored = accepted.filter("false").selectExpr(
+        "call_id", "received_at as model_published_at", "0D as threshold", "0D as score", "'' as prediction")
+    for model, following in zip(models, [*models[1:], None]):
+        since = F.unix_micros("received_at") >= F.unix_micros(F.lit(model.published_at))
+        until = F.unix_micros("received_at") < F.unix_micros(F.lit(following.published_at)) if following else F.lit(True)
+        calls = accepted.filter(since & until).withColumns({"model_published_at": F.lit(model.published_at), "threshold": F.lit(model.threshold)})
+        answers = M.predict(PipelineModel.load(model.path), calls, model.threshold, ["call_id", "model_published_at", "threshold"])
+        scored = scored.unionByName(answers)
+    status = F.when(F.col("_accepted").isNull(), 422).when(F.col("score").isNull(), 503).otherwise(200)
+    return (
+        requests.select("call_id").join(accepted.select("call_id", F.lit(True).alias("_accepted")), "call_id", "left")
+        .join(scored, "call_id", "left")
+        .select("call_id", status.cast("int").alias("status_code"), "model_published_at", "threshold", "score", "prediction")
+    )
+
+
 def score_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every vitals record with a user-side Python model (here a logistic model exported from
     MLlib), run in Arrow batches with the model loaded once per task."""

@@ -57,8 +57,8 @@ def job_output_dir(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
-def stream_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """The folder of a stream's sinks and checkpoint: the same for every call with one ``out_dir``, so that it resumes."""
+def lasting_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The same folder for every call with one ``out_dir``, so that streams resume and later jobs find results; else a fresh one."""
     return f"{out_dir.rstrip('/')}/{job}" if out_dir else job_output_dir(spark, job)
 
 

@@ -55,7 +55,10 @@ def parse_event_lines(lines: DataFrame, fields=specs.EVENT_FIELDS, required=spec
     bad = []
     for n, k in fields:
         t = F.col(f"_t_{n}")
-        bad.append(F.when(t.isNotNull() & (t != "VOID") & ~_TYPE_CHECKS[k](t), F.lit(n)))
+        wrong = ~_TYPE_CHECKS[k](t)
+        if k == "int":  # whole numbers too large for the field
+            wrong = wrong | _typed(v, n, k).isNull()
+        bad.append(F.when(t.isNotNull() & (t != "VOID") & wrong, F.lit(n)))
     type_errors = F.array_compact(F.array(*bad))
     reason = (
         F.when(~F.col("_obj"), F.lit("not_a_json_object"))

@@ -1,5 +1,7 @@
 """Large ids, large counts and malformed JSON, where a shortcut would give nearly right results."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from riskqa import specs
@@ -7,6 +9,7 @@ from riskqa.functions import json as J
 from riskqa.operators.models import fit, forest_pipeline, predict
 from riskqa.operators.ordering import positions
 from riskqa.operators.traces import events_to_spans
+from riskqa.sources.eventlog import parse_event_lines
 
 
 def test_positions_are_exact_beyond_the_precision_of_a_double(spark):
@@ -38,3 +41,10 @@ def test_a_forest_does_not_depend_on_how_its_rows_arrive(spark):
     scores = [predict(fit(forest_pipeline(trees=8), own, partitions=4), rows.limit(200), keep=["record_id"]).orderBy("record_id").collect()
               for own in (rows.repartition(2), rows.repartition(5, "record_id"))]
     assert scores[0] == scores[1]
+
+
+def test_a_whole_number_too_large_for_its_field_is_a_type_error(spark):
+    event = {n: None for n in specs.REQUIRED_EVENT_FIELDS}
+    lines = [(json.dumps(event | {"status_code": code}),) for code in (200, 9_999_999_999)]
+    rows = parse_event_lines(spark.createDataFrame(lines, "line string")).collect()
+    assert {(r.status_code, r.reason) for r in rows} == {(200, None), (None, "type_error:status_code")}
