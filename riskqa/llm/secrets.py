@@ -2,8 +2,8 @@
 
 Long strings without spaces are tested against the alphabet of their likely encoding: are the characters uniform, do runs
 above and below the middle of the alphabet have random lengths, and are neighbours uncorrelated? Random strings have
-p-values spread evenly from 0 to 1, text has them near 0. Counted over the whole corpus for each encoding and length,
-this shows from which p-value on few of the strings are text; only those are reported.
+p-values spread evenly from 0 to 1, text has them near 0. Counted over the distinct strings of the whole corpus for each
+encoding and length, this shows from which p-value on few of them are text; only those are reported.
 """
 
 from __future__ import annotations
@@ -98,16 +98,20 @@ def random_spans(text: str, least: dict[str, float], known: list[tuple[int, int,
 def least_p_values(docs: DataFrame, text: str = "text") -> dict[str, float]:
     """For each encoding and length band, the p-value from which on at most ``FALSE_SHARE`` of the corpus's strings are text.
 
-    The upper half of the p-values, which text hardly reaches, shows how many strings are random.
+    The upper half of the p-values, which text hardly reaches, shows how many strings are random. A string counts once
+    however often the corpus repeats it.
     """
 
     def compute(texts: pa.Array) -> list[list[dict]]:
-        tested = (tested_strings(t or "") for t in texts.to_pylist())
-        return [[{"kind": kind, "bin": min(int(p * BINS), BINS - 1)} for _, _, kind, p in own] for own in tested]
+        return [
+            [{"string": t[a:b], "kind": kind, "bin": min(int(p * BINS), BINS - 1)} for a, b, kind, p in tested_strings(t or "")]
+            for t in texts.to_pylist()
+        ]
 
-    tested = add_column(docs.select(F.col(text).alias("text")), "text", "tested", "array<struct<kind: string, bin: int>>", compute)
+    tested = add_column(docs.select(F.col(text).alias("text")), "text", "tested", "array<struct<string: string, kind: string, bin: int>>", compute)
+    distinct = tested.select(F.explode("tested").alias("t")).select("t.kind", "t.bin", F.xxhash64("t.string").alias("hash")).distinct()
     counts: dict[str, list[int]] = {}
-    for row in tested.select(F.explode("tested").alias("t")).groupBy("t.kind", "t.bin").count().collect():  # encodings x bands x bins
+    for row in distinct.groupBy("kind", "bin").count().collect():  # encodings x bands x bins
         counts.setdefault(row["kind"], [0] * BINS)[row["bin"]] = row["count"]
     least = {}
     for kind, own in counts.items():

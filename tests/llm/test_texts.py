@@ -102,6 +102,17 @@ def test_random_strings_are_told_from_long_words(spark):
     assert sum(i % 2 for i in found) >= 85 and sum(1 - i % 2 for i in found) <= 5
 
 
+def test_copies_of_a_string_do_not_move_the_thresholds(spark):
+    rng = random.Random(8)
+    keys = ["".join(rng.choices("0123456789ABCDEF", k=40)) for _ in range(400)]  # made up for the test
+    middling = next(k for k in keys if 0.3 < secrets.randomness(k)[1] < 0.35)
+    high = next(k for k in keys if 0.6 < secrets.randomness(k)[1] < 0.65)
+    words = ["ABBA" * 10 + "C" * i for i in range(7)] * 5
+    once = spark.createDataFrame([(k,) for k in keys + words], "text string")
+    for copied in (middling, high):
+        assert secrets.least_p_values(once.union(spark.createDataFrame([(copied,)] * 2_000, "text string"))) == secrets.least_p_values(once)
+
+
 def test_licence_notices_are_named(spark):
     texts = [f"{t}\nReleased under the MIT License.\nmore" for t in invented_texts(30)] + ["nothing here\nLicensed under CC BY-NC 4.0."]
     found = licences.find_licences(odd_docs(spark, texts)).filter("doc_id is not null").collect()
