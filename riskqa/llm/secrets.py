@@ -31,6 +31,9 @@ ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
@@ -43,7 +46,10 @@ REDACTED = "[secret]"
 
 
 def randomness(string: str) -> tuple[str, float] | None:
-    """The string's encoding with its length band, and the p-value of the tests together; None without an encoding."""
+    """The string's encoding with its length band, and the p-value of the tests together; None without an encoding.
+
+    Strings without digits, as most long words are, count as encodings of their own, so that words do not hide keys.
+    """
     encoding = next((name for name, own in ALPHABETS.items() if not set(string) - set(own)), None)
     if encoding is None or encoding == "decimal":  # plain numbers are no credentials
         return None
@@ -61,7 +67,8 @@ def randomness(string: str) -> tuple[str, float] | None:
     neighbours = 2 * upper_tail(abs(serial + 1 / n) * sqrt(n))
     x = -sum(log(max(p, 1e-300)) for p in (uniform, lengths, neighbours))  # Fisher's combination of three p-values
     band = max(b for b in LENGTH_BANDS if b <= n)
-    return f"{encoding} {band}", exp(-x) * (1 + x + x * x / 2)
+    digits = "" if any(c in ALPHABETS["decimal"] for c in string) else " without digits"
+    return f"{encoding}{digits} {band}", exp(-x) * (1 + x + x * x / 2)
 
 
 def upper_tail(z: float) -> float:

@@ -102,6 +102,16 @@ def test_random_strings_are_told_from_long_words(spark):
     assert sum(i % 2 for i in found) >= 85 and sum(1 - i % 2 for i in found) <= 5
 
 
+@pytest.mark.parametrize("encoding", [e for e in secrets.ALPHABETS if e != "decimal"])
+def test_keys_of_every_alphabet_are_told_from_long_words(spark, encoding):
+    rng = random.Random(9)
+    keys = ["".join(rng.choices(secrets.ALPHABETS[encoding], k=64)) for _ in range(200)]  # made up for the test
+    words = ["".join(rng.choices(["the", "ing", "tion", "er", "ment", "ver", "keit"], k=24))[:64] for _ in range(200)]
+    docs = spark.createDataFrame([(i, f"see {s} there") for i, s in enumerate(keys + words)], "doc_id bigint, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.secrets}
+    assert sum(i < 200 for i in found) >= 170 and sum(i >= 200 for i in found) <= 10
+
+
 def test_copies_of_a_string_do_not_move_the_thresholds(spark):
     rng = random.Random(8)
     keys = ["".join(rng.choices("0123456789ABCDEF", k=40)) for _ in range(400)]  # made up for the test
