@@ -107,6 +107,9 @@ def least_p_values(docs: DataFrame, text: str = "text") -> dict[str, float]:
 
     The upper half of the p-values, which text hardly reaches, shows how many strings are random. A string counts once
     however often the corpus repeats it.
+
+    Few strings leave that number uncertain. Above the lowest bin, where nearly all text lies, the largest likely number
+    is taken, so that a key is found even if it is the only one of its kind; for the lowest bin, the smallest.
     """
 
     def compute(texts: pa.Array) -> list[list[dict]]:
@@ -122,10 +125,12 @@ def least_p_values(docs: DataFrame, text: str = "text") -> dict[str, float]:
         counts.setdefault(row["kind"], [0] * BINS)[row["bin"]] = row["count"]
     least = {}
     for kind, own in counts.items():
-        evenly = sum(own[BINS // 2 :]) / (BINS - BINS // 2)
-        cuts = (b for b in range(BINS) if (n := sum(own[b:])) and n - evenly * (BINS - b) <= FALSE_SHARE * n)
-        if evenly and (cut := next(cuts, None)) is not None:
-            least[kind] = cut / BINS
+        upper = sum(own[BINS // 2 :])
+        for b in range(BINS // 2 + 1):  # the last one always fits
+            n, likely = sum(own[b:]), upper + 2 * sqrt(upper + 1) if b else upper - sqrt(upper)
+            if n - likely * (BINS - b) / (BINS - BINS // 2) <= FALSE_SHARE * n:
+                least[kind] = b / BINS
+                break
     return least
 
 

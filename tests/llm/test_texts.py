@@ -112,6 +112,16 @@ def test_keys_of_every_alphabet_are_told_from_long_words(spark, encoding):
     assert sum(i < 200 for i in found) >= 170 and sum(i >= 200 for i in found) <= 10
 
 
+@pytest.mark.parametrize("n_words", [0, 300])
+def test_a_key_is_found_without_others_of_its_kind(spark, n_words):
+    rng = random.Random(10)
+    made = ("".join(rng.choices(secrets.ALPHABETS["base32"], k=64)) for _ in range(100))  # made up for the test
+    key = next(k for k in made if 0.1 < secrets.randomness(k)[1] < 0.4)
+    words = ["".join(rng.choices(["THE", "ING", "TION", "ER", "MENT"], k=24))[:60] + "2345" for _ in range(n_words)]
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate([key, "THISISONLYALONGLINEOFPLAINENGLISHTEXT2", *words])], "doc_id bigint, text string")
+    assert [r.doc_id for r in secrets.find_secrets(docs).collect() if r.secrets] == [0]
+
+
 def test_copies_of_a_string_do_not_move_the_thresholds(spark):
     rng = random.Random(8)
     keys = ["".join(rng.choices("0123456789ABCDEF", k=40)) for _ in range(400)]  # made up for the test
