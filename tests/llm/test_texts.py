@@ -139,6 +139,17 @@ def test_licence_notices_are_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, "mit") for i in range(30)} | {(30, 1, "cc-by-nc")}
 
 
+def test_wrapped_licence_headers_are_named(spark):
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by", "the Free Software Foundation, either version 3 of the License, or"]
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
+    both = ["Part of", "This work is licensed under the GNU General Public License, version 3.", "Released under the MIT License.", "You are here"]
+    texts = ["\n".join(["x = 1", *(mark + line for line in own), "y = 2"]) for own in (gpl, bsd) for mark in ("", " * ", "# ", "REM ")] + ["\n".join(both)]
+    docs = spark.createDataFrame(list(enumerate(texts + invented_texts(60))), "doc_id bigint, text string")
+    # What follows a known notice on further lines may read like one, but names no family
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).filter("family != 'unknown'").collect())
+    assert found == [(i, 1, "gpl" if i < 4 else "bsd") for i in range(8)] + [(8, 1, "gpl"), (8, 2, "mit")]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(4)
     rows = [(i, rng.randint(1, 500), rng.random(), rng.random()) for i in range(6_000)]
