@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqa.llm.batches import read_table, unused_name
+from riskqa.llm.batches import numbered, read_table, unused_name
 from riskqa.llm.decontaminate import find_passages
 from riskqa.llm.packing import pack_documents
 from riskqa.llm.quality import score_quality, trained_on
@@ -32,9 +32,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id all stay."""
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: one with the smallest id, or any row if none has an id."""
+    row = unused_name(docs, "row")
+    rows = numbered(docs, row)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))  # no two rows share one
+    first = near_duplicates(rows.select(key.alias("key"), "text"), doc_id="key").filter("doc_id.row = component_id.row")
+    return rows.join(first.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

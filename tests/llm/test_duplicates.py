@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import keep_one_copy
 from riskqa.llm.graph import components, deal_tiles
 from riskqa.llm.passages import remove_repeated_passages
 from riskqa.llm.simhash import near_duplicates
@@ -68,6 +69,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, c)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, keep_one_copy(spark, docs, "").collect()), key=str) == [(1, a), (3, c), (None, b)]
+
+
 @pytest.mark.parametrize("window", [50, 12])
 def test_removed_passages_match_a_plain_scan(spark, window):
     texts = invented_texts(120) + ["same " * 130, "same " * 130 + "end", "So ist es"]
