@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqa.llm.batches import add_column, read_table, unused_name
+from riskqa.llm.batches import add_column, numbered, read_table, unused_name
 
 WINDOW = 2048
 END_ID = 1
@@ -195,16 +195,18 @@ def pack(pieces: DataFrame, groups: int, *, key: list[str], window: int = WINDOW
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """Tokenize documents and pack them: one row per piece with its ids and its place."""
+    row = unused_name(docs, "row")
+    docs = numbered(docs, row)  # ids can be missing or repeated; such rows would all meet in one group
     size = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
     pieces = token_windows(docs, tokenizer, text=text, window=window)
-    return pack(pieces, 1 + size // GROUP_BYTES, key=[doc_id, "start"], window=window)
+    return pack(pieces, 1 + size // GROUP_BYTES, key=[doc_id, row, "start"], window=window).drop(row)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens, with a checksum of its ids."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = numbered(read_table(spark, data_dir, "documents").select("doc_id", "text"), "row")
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     pieces = token_windows(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")  # the checksum travels, not the ids
-    packed = pack(pieces, 1 + size // GROUP_BYTES, key=["doc_id", "start"])
+    packed = pack(pieces, 1 + size // GROUP_BYTES, key=["doc_id", "row", "start"])
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

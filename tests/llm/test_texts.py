@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from riskqa.llm import labelled, licences, quality, secrets, toxicity
+from riskqa.llm import labelled, licences, packing, quality, secrets, toxicity
 from riskqa.llm.decontaminate import find_passages
 from riskqa.llm.packing import Encoder, best_fit, pack_documents
 from riskqa.llm.sharding import kd_shards, number_rows
@@ -178,6 +178,14 @@ def test_best_fit_takes_the_tightest_sequence():
         assert [64 - at for at in best_fit(lengths, 64)[1]] == expected
 
 
+@needs_tokenizer
+def test_rows_without_an_id_are_packed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 2_000)
+    docs = spark.createDataFrame([(None, "the same text")] * 2_000, "doc_id bigint, text string")
+    groups = pack_documents(docs, TOKENIZER).selectExpr("sequence_id >> 32 as g").groupBy("g").count().collect()
+    assert len(groups) == 15 and sum(r["count"] for r in groups) == 2_000 and max(r["count"] for r in groups) < 250
+
+
 @needs_tokenizer
 def test_packed_pieces_are_the_tokenizers_ids(spark):
     docs = odd_docs(spark, [*invented_texts(40), "word " * 5_000, "a \n  b<|endoftext|> c", "it's  10²　ok "])
