@@ -75,24 +75,23 @@ def maximal_runs(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal-scoring runs, as first word, last word and score, from the positions and scores of the scoring words.
 
     Every other word scores ``DRIFT``. One pass with a stack of runs: a new run joins an earlier one as soon as the text
-    between them costs less than the earlier run is worth.
+    between them costs less than the earlier run is worth. Each run knows the nearest earlier one with a lower sum before
+    it, so that no search passes the same runs twice.
     """
-    runs: list[list] = []  # first, last, sum before the run, sum at its end
+    runs: list[tuple] = []  # first, last, sum before the run, sum at its end, place of the nearest lower run or -1
     total, before = 0.0, 0
     for at, score in hits:
         start = total + DRIFT * (at - before)
         total, before = start + score, at + 1
-        run = [at, at, start, total]
-        while runs:
-            k = len(runs) - 1
-            while k >= 0 and runs[k][2] >= run[2]:
-                k -= 1
-            if k < 0 or runs[k][3] >= run[3]:
-                break
-            run = [runs[k][0], run[1], runs[k][2], run[3]]
-            del runs[k:]
-        runs.append(run)
-    return [(a, b, right - left) for a, b, left, right in runs]
+        first, lower = at, len(runs) - 1
+        while lower >= 0 and runs[lower][2] >= start:
+            lower = runs[lower][4]
+        while lower >= 0 and runs[lower][3] < total:
+            joined = lower
+            first, _, start, _, lower = runs[joined]
+            del runs[joined:]
+        runs.append((first, at, start, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in runs]
 
 
 def find_toxic_passages(docs: DataFrame, model: ToxicityModel, *, text: str = "text", into: str = "toxicity") -> DataFrame:

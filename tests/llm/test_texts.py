@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -73,6 +74,14 @@ def test_maximal_runs_hold_the_best_segment():
         assert not hits or abs(max(s for *_, s in runs) - best) < 1e-9
 
 
+@pytest.mark.parametrize("dense", [0, 60_000])
+def test_maximal_runs_of_a_long_text_take_linear_time(dense):
+    hits = [(i, 1.0) for i in range(dense)] + [(dense + 4 * i, 1.0) for i in range(1, 60_000)]
+    began = time.process_time()
+    assert len(toxicity.maximal_runs(hits)) == 59_999 + bool(dense)
+    assert time.process_time() - began < 5
+
+
 def test_bad_texts_are_told_on_held_out_rows(spark):
     docs, labels, held = labelled_corpus(spark, lambda text, rng: " | ".join(w.upper() + rng.choice(["!!", "$$$"]) for w in text.split()))
     model = quality.train_quality(labelled.sample(docs, labels, "quality", 400))
