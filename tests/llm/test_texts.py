@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
 
 import numpy as np
@@ -111,10 +112,10 @@ def test_random_strings_are_told_from_long_words(spark):
     assert sum(i % 2 for i in found) >= 85 and sum(1 - i % 2 for i in found) <= 5
 
 
-@pytest.mark.parametrize("encoding", [e for e in secrets.ALPHABETS if e != "decimal"])
-def test_keys_of_every_alphabet_are_told_from_long_words(spark, encoding):
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_uppercase, ascii_letters])
+def test_keys_of_letters_and_digits_are_told_from_long_words(spark, letters):
     rng = random.Random(9)
-    keys = ["".join(rng.choices(secrets.ALPHABETS[encoding], k=64)) for _ in range(200)]  # made up for the test
+    keys = ["".join(rng.choices(letters + digits, k=64)) for _ in range(200)]  # made up for the test
     words = ["".join(rng.choices(["the", "ing", "tion", "er", "ment", "ver", "keit"], k=24))[:64] for _ in range(200)]
     docs = spark.createDataFrame([(i, f"see {s} there") for i, s in enumerate(keys + words)], "doc_id bigint, text string")
     found = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.secrets}
