@@ -27,7 +27,7 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def add_column(df: DataFrame, source: str, name: str, dtype: str, compute: Callable[..., list], *more: str) -> DataFrame:
+def add_column(df: DataFrame, source: str, name: str, dtype: str, compute: Callable[..., list | pa.Array], *more: str) -> DataFrame:
     """``df`` with column ``name``, which ``compute`` makes from chunks of column ``source`` and of the columns ``more``.
 
     An existing column of that name is replaced; all others pass through.
@@ -40,7 +40,8 @@ def add_column(df: DataFrame, source: str, name: str, dtype: str, compute: Calla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, source):
-                made = pa.array(compute(*map(part.column, (source, *more))), type=arrow)
+                made = compute(*map(part.column, (source, *more)))
+                made = made.cast(arrow) if isinstance(made, pa.Array) else pa.array(made, type=arrow)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), made], names=[*names, name])
 
     return df.mapInArrow(run, schema)
