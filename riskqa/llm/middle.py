@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqa.llm.batches import add_column, read_table, unused_name
+from riskqa.llm.batches import add_column, as_texts, read_table, text_bytes, unused_name
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 MARK = 3  # bytes of each mark
@@ -22,19 +22,6 @@ FORMS = np.array([PLAIN, PSM, SPM])
 MADE = "struct<form: string, n: bigint, prefix_chars: bigint, middle_chars: bigint, output: string>"
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, one after the other, and where each begins, with the end of the last; null is empty."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8)[starts[0] : starts[-1]] if data else np.zeros(0, np.uint8)
-    return data, starts - starts[0]
-
-
-def as_texts(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
-
-
 def places(size: int, cuts: np.ndarray, shifts: np.ndarray) -> np.ndarray:
     """Where each of ``size`` bytes goes: the bytes from ``cuts[i]`` to ``cuts[i + 1]`` move by ``shifts[i]``.
 

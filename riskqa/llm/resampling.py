@@ -2,25 +2,27 @@
 
 Every run of one to three words falls into one of a fixed number of buckets by its checksum. A bucket's gain says how much more
 often it occurs in the target; a document's weight is the sum over its runs, and random noise on top makes the best documents a
-weighted sample without replacement. Checksums extend from word to word, so a run costs one step beyond the run before it. For
-the most frequent words, and for all pairs of the very most frequent, these steps are computed once and broadcast; all others are
-computed where they occur. Both ways give the same checksum, so bucket totals are exact and the vocabulary only saves time.
+weighted sample without replacement. A run's checksum follows from those of the run before it and of its last word. For the most
+frequent words, and for all pairs of the very most frequent, checksums are computed once and broadcast; all others are computed
+where they occur. Both ways give the same checksum, so bucket totals are exact and the vocabulary only saves time.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from itertools import compress, repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqa.llm.batches import add_column, read_table, saved, unused_name
-from riskqa.llm.words import words
+from riskqa.llm.batches import add_column, as_texts, read_table, saved, text_bytes, unused_name
+from riskqa.llm.words import WORD_BYTES
 
 BUCKETS = 10_000
 # Words whose checksum states are broadcast, and how many of them also form the broadcast pairs.
@@ -28,64 +30,115 @@ HEAD_WORDS = 20_000
 PAIRED_WORDS = 200
 
 
-class WordStates(dict):
-    """Checksum of a word and, shifted by 32 bits, of the word with a space; computed where the word is no frequent one."""
-
-    def __missing__(self, word: bytes) -> int:
-        own = crc32(word)
-        return crc32(b" ", own) << 32 | own
-
-
-class PairStates(dict):
-    """The same for two words joined by a space."""
+def after_zero(state: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """The states with the change that ``tables`` hold for each of their four bytes."""
+    return tables[0][state & 255] ^ tables[1][state >> 8 & 255] ^ tables[2][state >> 16 & 255] ^ tables[3][state >> 24]
+
+
+def zero_tables(powers: int) -> list[np.ndarray]:
+    """How a checksum changes when 1, 2, 4, 8... zero bytes follow: each table is the one before it applied twice."""
+    byte = np.arange(256)
+    one = np.array([crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)])
+    tables = [np.stack([one, byte, byte << 8, byte << 16])]
+    while len(tables) < powers:
+        tables.append(np.stack([after_zero(own, tables[-1]) for own in tables[-1]]))
+    return tables
+
+
+ZEROS = zero_tables(31)
+
+
+def joined(before: np.ndarray, after: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Checksums of two strings in a row from the checksum of each and the ``length`` of the second, in bytes."""
+    state = before.copy()
+    for tables in ZEROS:
+        if not length.any():
+            break
+        odd = np.flatnonzero(length & 1)
+        state[odd] = after_zero(state[odd], tables)
+        length = length >> 1
+    return state ^ after
+
+
+class Head:
+    """The frequent words, most frequent first, with their checksums, and those of all pairs of the first ``paired``."""
+
+    def __init__(self, frequent: list[bytes], paired: int):
+        self.place = {w: i for i, w in enumerate(frequent)}
+        self.words = np.fromiter(map(crc32, frequent), np.int64)
+        first = frequent[:paired]
+        self.paired = len(first)
+        self.pairs = np.fromiter((crc32(a + b" " + b) for a in first for b in first), np.int64)
+
+
+def run_checksums(own: pa.Array, head: Head) -> Iterator[np.ndarray]:
+    """Checksums of all runs of one, two and three consecutive words."""
+    coded = own.dictionary_encode()
+    distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    place = np.fromiter(map(head.place.get, distinct, repeat(-1)), np.int64, len(distinct))
+    one = looked_up(head.words, place, lambda rare: np.fromiter(map(crc32, compress(distinct, rare)), np.int64))[code]
+    yield one
+    place, length = place[code], pc.binary_length(own).to_numpy()
+    space = np.full(len(one), crc32(b" "))
+    after = joined(space, one, length)  # of a space and the word
+    paired = np.where((place >= 0) & (place < head.paired), place, -1)
+    pair = np.where((paired[:-1] >= 0) & (paired[1:] >= 0), paired[:-1] * head.paired + paired[1:], -1)
+    two = looked_up(head.pairs, pair, lambda rare: joined(one[:-1][rare], after[1:][rare], length[1:][rare] + 1))
+    yield two
+    yield joined(two[:-1], after[2:], length[2:] + 1)
+
+
+def looked_up(known: np.ndarray, place: np.ndarray, direct: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The entries of ``known`` at ``place``; where that is negative, what ``direct`` computes for these positions."""
+    rare = place < 0
+    out = np.empty(len(place), np.int64)
+    out[~rare] = known[place[~rare]]
+    out[rare] = direct(rare)
+    return out
 
-    def __missing__(self, pair: tuple[bytes, bytes]) -> int:
-        own = crc32(pair[1], crc32(b" ", crc32(pair[0])))
-        return crc32(b" ", own) << 32 | own
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of words of every text, and the words of all texts in a row."""
+    data, starts = text_bytes(texts)
+    lists = pc.ascii_split_whitespace(as_texts(np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8), starts))
+    found = lists.flatten().cast(pa.large_binary())
+    real = pc.binary_length(found).to_numpy() > 0
+    upto = np.append(0, np.cumsum(real))[lists.offsets.to_numpy()]
+    return np.diff(upto), found.filter(pa.array(real))
 
-def head_states(head: list[bytes], paired: int) -> tuple[WordStates, PairStates]:
-    """States of the frequent words ``head``, most frequent first, and of all pairs of its first ``paired``."""
-    one, two = WordStates(), PairStates()
-    return (
-        WordStates((w, one[w]) for w in head),
-        PairStates(((a, b), two[a, b]) for a in head[:paired] for b in head[:paired]),
-    )
 
+def feature_buckets(texts: pa.Array, head: Head, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of every text, and per word of all texts the buckets of the runs of 1, 2 and 3 words that begin there.
 
-def feature_buckets(own: list[bytes], one: WordStates, two: PairStates, buckets: int) -> np.ndarray:
-    """The bucket of every run of one, two and three consecutive words."""
-    n = len(own)
-    singles = np.fromiter(map(one.__getitem__, own), np.uint64, n)
-    pairs = np.fromiter(map(two.__getitem__, zip(own, own[1:], strict=False)), np.uint64, max(n - 1, 0))
-    triples = np.fromiter(map(crc32, own[2:], (pairs >> np.uint64(32)).tolist()), np.uint64, max(n - 2, 0))
-    sums = np.concatenate([singles & np.uint64(0xFFFFFFFF), pairs & np.uint64(0xFFFFFFFF), triples])
-    return (sums % np.uint64(buckets)).astype(np.int64)
+    Runs that would go on beyond their text have bucket ``buckets``.
+    """
+    n, own = split_words(texts)
+    out = np.full((3, len(own)), buckets)
+    left = np.repeat(np.cumsum(n), n) - np.arange(len(own))
+    for k, sums in enumerate(run_checksums(own, head)):
+        out[k, : len(sums)] = np.where(left[: len(sums)] > k, sums % buckets, buckets)
+    return n, out
 
 
 def frequent_words(texts: DataFrame, text: str, limit: int) -> list[bytes]:
     """The ``limit`` most frequent words of all texts, most frequent first."""
 
-    def count(texts: pa.Array) -> list[list[dict]]:
-        seen: Counter = Counter()
-        for t in texts.cast(pa.binary()).to_pylist():
-            seen.update(words(t))
-        return [[{"word": w, "n": n} for w, n in seen.items()]] + [[]] * (len(texts) - 1)
+    def count(texts: pa.Array) -> pa.Array:
+        seen = split_words(texts)[1].cast(pa.binary()).value_counts()
+        counts = pa.StructArray.from_arrays([seen.field("values"), seen.field("counts")], names=["word", "n"])
+        return pa.ListArray.from_arrays(pa.array([0] + [len(counts)] * len(texts), pa.int32()), counts)
 
     counted = add_column(texts.select(F.col(text).alias("text")), "text", "words", "array<struct<word: binary, n: bigint>>", count)
     totals = counted.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(r["word"]) for r in totals.orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
-def bucket_totals(texts: DataFrame, text: str, states, buckets: int) -> np.ndarray:
+def bucket_totals(texts: DataFrame, text: str, head: Broadcast, buckets: int) -> np.ndarray:
     """How many runs of all texts fall into each bucket."""
 
-    def total(texts: pa.Array) -> list[bytes | None]:
-        one, two = states.value
-        sums = np.zeros(buckets, np.int64)
-        for t in texts.cast(pa.binary()).to_pylist():
-            sums += np.bincount(feature_buckets(words(t), one, two, buckets), minlength=buckets)
-        used = np.flatnonzero(sums)
+    def total(texts: pa.Array) -> list[list[dict]]:
+        sums = np.bincount(feature_buckets(texts, head.value, buckets)[1].ravel(), minlength=buckets + 1)
+        used = np.flatnonzero(sums[:buckets])
         return [[{"bucket": int(b), "n": int(sums[b])} for b in used]] + [[]] * (len(texts) - 1)
 
     counted = add_column(texts.select(F.col(text).alias("text")), "text", "buckets", "array<struct<bucket: int, n: bigint>>", total)
@@ -110,16 +163,15 @@ def weigh_documents(
     An existing column ``into`` is replaced. Without target texts, rare runs weigh more than usual ones.
     """
     context = docs.sparkSession.sparkContext
-    states = context.broadcast(head_states(frequent_words(docs, text, head_words), paired_words))
-    gains = context.broadcast(bucket_gains(bucket_totals(docs, text, states, buckets), bucket_totals(target, target_text, states, buckets)))
-
-    def weigh(texts: pa.Array) -> list[dict]:
-        out = []
-        for t in texts.cast(pa.binary()).to_pylist():
-            own = words(t)
-            found = feature_buckets(own, *states.value, buckets)
-            out.append({"n_words": len(own), "n_features": len(found), "weight": int(gains.value[found].sum())})
-        return out
+    head = context.broadcast(Head(frequent_words(docs, text, head_words), paired_words))
+    gains = context.broadcast(bucket_gains(bucket_totals(docs, text, head, buckets), bucket_totals(target, target_text, head, buckets)))
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        n, found = feature_buckets(texts, head.value, buckets)
+        ends = np.cumsum(n)
+        upto = np.append(0, np.cumsum(np.append(gains.value, 0)[found].sum(axis=0)))
+        features = n + np.maximum(n - 1, 0) + np.maximum(n - 2, 0)
+        return pa.StructArray.from_arrays([pa.array(c) for c in (n, features, upto[ends] - upto[ends - n])], names=["n_words", "n_features", "weight"])
 
     return add_column(docs, text, into, "struct<n_words: bigint, n_features: bigint, weight: bigint>", weigh)
 
