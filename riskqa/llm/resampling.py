@@ -25,7 +25,7 @@ from riskqa.llm.batches import add_column, as_texts, read_table, saved, text_byt
 from riskqa.llm.words import WORD_BYTES
 
 BUCKETS = 10_000
-# Words whose checksum states are broadcast, and how many of them also form the broadcast pairs.
+# At most so many words have their checksums broadcast, and so many of these also form the broadcast pairs.
 HEAD_WORDS = 20_000
 PAIRED_WORDS = 200
 
@@ -121,7 +121,7 @@ def feature_buckets(texts: pa.Array, head: Head, buckets: int) -> tuple[np.ndarr
 
 
 def frequent_words(texts: DataFrame, text: str, limit: int) -> list[bytes]:
-    """The ``limit`` most frequent words of all texts, most frequent first."""
+    """All words that make up at least one in ``limit`` of the words of all texts, most frequent first; there are at most ``limit``."""
 
     def count(texts: pa.Array) -> pa.Array:
         seen = split_words(texts)[1].cast(pa.binary()).value_counts()
@@ -129,8 +129,10 @@ def frequent_words(texts: DataFrame, text: str, limit: int) -> list[bytes]:
         return pa.ListArray.from_arrays(pa.array([0] + [len(counts)] * len(texts), pa.int32()), counts)
 
     counted = add_column(texts.select(F.col(text).alias("text")), "text", "words", "array<struct<word: binary, n: bigint>>", count)
-    totals = counted.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in totals.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    totals = saved(counted.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n")))
+    n = totals.agg(F.sum("n")).first()[0] or 0
+    found = totals.filter(F.col("n") * limit >= n).collect()
+    return [bytes(r["word"]) for r in sorted(found, key=lambda r: (-r["n"], r["word"]))]
 
 
 def bucket_totals(texts: DataFrame, text: str, head: Broadcast, buckets: int) -> np.ndarray:
