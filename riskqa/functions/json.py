@@ -17,7 +17,8 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 def parse(text: Column) -> Column:
     """VARIANT of the text, or null when the text is not exactly one JSON value.
 
-    The parser ignores what follows a value, so the text is parsed as a field with another one after it.
+    The parser ignores what follows a value, so the text is parsed as a field with another one after it. An object that
+    repeats a key has no certain value and counts as no JSON.
     """
     framed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
     fields = F.size(F.try_variant_get(framed, "$", "map<string, variant>"))

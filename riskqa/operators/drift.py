@@ -70,8 +70,8 @@ def feature_histograms(long: DataFrame, features=specs.FEATURES, bins: int = 5)
     # The edges have one row per feature, so the values need no shuffle on it
     counted = long.join(F.broadcast(edges), "feature").select("feature", "side", _bin_of(F.col("value"), e).alias("bin"))
     counts = counted.groupBy("feature", "bin").agg(
-        F.sum(F.when(F.col("side") == "baseline", 1).otherwise(0)).cast("long").alias("baseline_count"),
-        F.sum(F.when(F.col("side") == "current", 1).otherwise(0)).cast("long").alias("current_count"),
+        F.count_if(F.col("side") == "baseline").alias("baseline_count"),
+        F.count_if(F.col("side") == "current").alias("current_count"),
     )
     cells = edges.select(
         "feature", "_order",
@@ -92,9 +92,8 @@ def detect_input_drift(shift: DataFrame, hist: DataFrame, ratio_limit: float = 0
     tot = hist.groupBy("feature").agg(F.sum("baseline_count").alias("_bt"), F.sum("current_count").alias("_ct"))
     h = hist.join(tot, "feature")
     dist = h.groupBy("feature").agg(
-        F.when((F.max("_bt") > 0) & (F.max("_ct") > 0),
-               F.sum(F.abs(F.col("baseline_count") / F.col("_bt") - F.col("current_count") / F.col("_ct"))) / 2)
-        .otherwise(F.lit(0.0)).alias("distance")
+        # Null, and so 0 in the end, where a side has no values
+        (F.sum(F.abs(F.try_divide("baseline_count", "_bt") - F.try_divide("current_count", "_ct"))) / 2).alias("distance")
     )
     out = shift.join(dist, "feature", "left").withColumn("distance", F.coalesce("distance", F.lit(0.0)))
     shifted = F.abs(F.col("ratio")) >= F.lit(ratio_limit)

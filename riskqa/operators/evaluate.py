@@ -40,7 +40,7 @@ def evaluable(df: DataFrame, label: str = "label", score: str = "clean_score") -
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    return F.count_if(cond)
 
 
 def confusion_counts(df: DataFrame, by: list[str], threshold: float, label: str = "label",

@@ -24,7 +24,9 @@ from riskqa import specs
 
 LABEL_INDEX = "_label"
 WEIGHT = "_weight"
-PUBLISHED = "published_at timestamp, path string, features array<string>, threshold double, metrics map<string,double>"
+PUBLISHED = "published_at timestamp, path string, features array<string>, threshold double, metrics map<string,double>, name string"
+# Name under which the baseline forest is published.
+BASELINE = "baseline_forest"
 
 
 def with_training_columns(df: DataFrame, label: str = specs.LABEL) -> DataFrame:
@@ -95,14 +97,14 @@ def predict(model: PipelineModel, df: DataFrame, threshold: float | Callable = s
 
 
 def publish(model: PipelineModel, folder: str, features, threshold: float, metrics: dict | None = None,
-            published_at: dt.datetime | None = None) -> None:
-    """Save the fitted pipeline below ``folder``, then list it there with its feature order, threshold, metrics and time.
+            published_at: dt.datetime | None = None, name: str = BASELINE) -> None:
+    """Save the fitted pipeline below ``folder``, then list it there with its feature order, threshold, metrics, time and name.
 
     A model is listed only once it is saved whole, so that serving jobs never find half of one.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
     model.save(path)
-    row = (published_at or dt.datetime.now(dt.timezone.utc), path, list(features), float(threshold), metrics or {})
+    row = (published_at or dt.datetime.now(dt.timezone.utc), path, list(features), float(threshold), metrics or {}, name)
     SparkSession.getActiveSession().createDataFrame([row], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{folder}/published")
 
 
@@ -112,9 +114,10 @@ def published_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(f"{folder}/published")
 
 
-def newest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
-    """The model published last, or None."""
-    row = published_models(spark, folder).orderBy(F.desc("published_at"), "path").first()
+def newest_model(spark: SparkSession, folder: str, name: str | None = None) -> PipelineModel | None:
+    """The model published last, of those with that name if one is given; None if there is none."""
+    models = published_models(spark, folder)
+    row = (models.filter(F.col("name") == name) if name else models).orderBy(F.desc("published_at"), "path").first()
     return PipelineModel.load(row.path) if row else None
 
 

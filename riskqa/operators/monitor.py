@@ -40,7 +40,7 @@ def with_event_time(events: DataFrame, col: str = "timestamp", name: str = "even
 
 
 def _sum_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    return F.count_if(cond)
 
 
 def snapshot_parts(scope: Column | None = None, prefix: str = "") -> list[Column]:

@@ -27,7 +27,7 @@ def _types(df: DataFrame) -> dict[str, str]:
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    return F.count_if(cond)
 
 
 def _missing(df_types: dict, name: str) -> Column:

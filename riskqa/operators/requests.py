@@ -103,8 +103,12 @@ def assign_correlation_ids(requests: DataFrame, payload: str = "payload", prefix
 
 def serving_skew(requests: DataFrame, contracts: DataFrame, payload: str = "payload",
                  ignore=("request_id", "trace_id")) -> DataFrame:
-    """Per call: contract features missing from the payload, unexpected keys, order check and verdict."""
-    keys = F.coalesce(F.json_object_keys(F.col(payload)), F.array().cast("array<string>"))
+    """Per call: contract features missing from the payload, unexpected keys, order check and verdict.
+
+    A payload that is no JSON object has no keys, as in ``validate_requests``.
+    """
+    keys = F.when(J.is_object(J.parse(F.col(payload))), F.json_object_keys(F.col(payload)))
+    keys = F.coalesce(keys, F.array().cast("array<string>"))
     keys = F.filter(keys, lambda k: ~k.isin(*ignore))
     joined = requests.select("call_id", "model_version", keys.alias("_keys")).join(
         contracts.select("model_version", F.col("features").alias("_contract")), "model_version"
@@ -164,7 +168,7 @@ def audit_responses(pairs: DataFrame) -> DataFrame:
     )
 
     def n(cond):
-        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+        return F.count_if(cond)
 
     counts = {
         "status": n(acc & (F.col("status_code") != 200)),

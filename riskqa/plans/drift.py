@@ -52,9 +52,7 @@ def detect_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A frozen per-feature profile of the baseline vitals, stored as a table for later drift jobs."""
     profile = D.baseline_profile(vitals_values(spark, data_dir))
-    path = lasting_dir(spark, "baseline_profile", out_dir)
-    store(profile, path)
-    return newest(spark.read.parquet(path))
+    return newest(store(profile, lasting_dir(spark, "baseline_profile", out_dir)))
 
 
 def drift_against_profile(spark: SparkSession, data_dir: str) -> DataFrame:

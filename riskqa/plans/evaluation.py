@@ -143,8 +143,7 @@ def record_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
             "run_name",
         )
     )
-    store(rec, path)
-    stored = newest(spark.read.parquet(path), ("run_name",))
+    stored = newest(store(rec, path), ("run_name",))
     return stored.join(names, "run_name", "left_semi").select("run_name", "params", "metrics", "dataset_version")
 
 

@@ -24,8 +24,9 @@ def ingest_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     # One pass writes both tables: valid events and quarantined lines are partitions of one write.
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     both = parsed.withColumn("timestamp", parse_event_time(F.col("timestamp")))
-    both.select("line_id", "file_name", "reason", *INGEST_COLUMNS, status.alias("status")).write.partitionBy("status").parquet(path)
-    return spark.read.parquet(path).filter(F.col("status") == "valid").select("line_id", *INGEST_COLUMNS)
+    both = both.select("line_id", "file_name", "reason", *INGEST_COLUMNS, status.alias("status"))
+    both.write.partitionBy("status").parquet(path)
+    return spark.read.schema(both.schema).parquet(path).filter(F.col("status") == "valid").select("line_id", *INGEST_COLUMNS)
 
 
 def load_raw_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def export_metric_samples(spark: SparkSession, data_dir: str, out_dir: str | Non
     samples = metric_samples(events)
     path = job_output_dir(spark, "metric_samples", out_dir)
     samples.write.parquet(path + "/table")
-    stored = spark.read.parquet(path + "/table")
+    stored = spark.read.schema(samples.schema).parquet(path + "/table")
     write_metric_text(stored, path + "/text")
     return stored
 

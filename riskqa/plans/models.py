@@ -75,7 +75,7 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, cap: int = 50_000, o
     scored = scored.withColumn("clean_score", F.col("score")).withColumn("_g", F.lit(1))
     m = E.binary_metrics(scored, ["_g"], specs.OPERATING_THRESHOLD, tie_breaker="score_id")
     row = m.select("precision", "recall", "auroc").first()
-    M.publish(model, lasting_dir(spark, "models", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD, row.asDict())
+    M.publish(model, lasting_dir(spark, "models", out_dir), specs.FEATURES, specs.OPERATING_THRESHOLD, row.asDict(), name="retrained")
     return m.select(
         F.array(*[F.lit(f) for f in specs.FEATURES]).alias("features"),
         F.lit(specs.OPERATING_THRESHOLD).alias("threshold"), "precision", "recall", "auroc",
@@ -93,17 +93,17 @@ def accepted_features(spark: SparkSession, requests: DataFrame, data_dir: str, k
 def predict_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the accepted serving requests at each version's contract threshold.
 
-    The newest model published under ``out_dir`` answers them. If there is none, the baseline forest is trained and
+    The newest baseline forest published under ``out_dir`` answers them, never a retrained one. If there is none, the baseline forest is trained and
     published there first, so that the next call only loads it.
     """
     requests = R.assign_correlation_ids(spread(read_table(spark, data_dir, "serving_requests")))
     feats = accepted_features(spark, requests, data_dir, ["call_id", "request_id", "model_version"])
     rows = feats.join(read_table(spark, data_dir, "model_contracts").select("model_version", "threshold"), "model_version")
     folder = lasting_dir(spark, "models", out_dir)
-    model = M.newest_model(spark, folder)
+    model = M.newest_model(spark, folder, M.BASELINE)
     if model is None:
         M.publish(fit_risk_forest(spark, data_dir), folder, specs.FEATURES, specs.OPERATING_THRESHOLD)
-        model = M.newest_model(spark, folder)
+        model = M.newest_model(spark, folder, M.BASELINE)
     return M.predict(model, rows, threshold=F.col("threshold"),
                      keep=["call_id", "request_id", "model_version", "threshold"])
 

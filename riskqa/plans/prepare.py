@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskqa import specs
 from riskqa.functions.labels import canonical_label, is_class
 from riskqa.operators import prepare as P
-from riskqa.session import job_output_dir, materialize
+from riskqa.session import lasting_dir, materialize
 from riskqa.sources.tables import ranges, read_table
+from riskqa.sources.versions import newest, store
 
 DATASET_COLUMNS = ["dataset", "record_id", "patient_id", "timestamp", *specs.FEATURES, specs.LABEL]
 
@@ -29,10 +30,12 @@ def prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Standardize, clean and split the vitals; write each dataset as its own partition, overwriting."""
-    path = job_output_dir(spark, "datasets", out_dir)
-    write_datasets(prepared_splits(spark, data_dir), path)
-    return spark.read.parquet(path).select(*DATASET_COLUMNS)
+    """Standardize, clean and split the vitals; write each dataset as its own partition.
+
+    Under one ``out_dir``, the datasets of the last call replace earlier ones for every reader of ``versions.newest``.
+    """
+    stored = store(prepared_splits(spark, data_dir), lasting_dir(spark, "datasets", out_dir), ("dataset",))
+    return newest(stored).select(*DATASET_COLUMNS)
 
 
 def build_regression_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +45,6 @@ def build_regression_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.regression_cases(materialize(holdout))
 
 
-def write_datasets(df: DataFrame, path: str, name_col: str = "dataset") -> None:
-    """Write one partition per dataset name, replacing those partitions if they exist."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name_col).parquet(path)
-
-
 def degrade_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robustness copy of the raw vitals with planted faults by record_id position.
 

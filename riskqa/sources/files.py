@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_dataset(spark: SparkSession, path: str, types: dict[str, str] | None = None, limit: int | None = None,
-                 sep: str = ",", null_token: str | None = None) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, types: dict[str, str] | None = None, sep: str = ",", null_token: str | None = None) -> DataFrame:
     """A header-row text dataset with each named column converted to its type (failures to null).
 
     Columns not named in ``types`` stay text; named columns the file lacks are
     skipped. An empty cell is missing, as raw extracts mean it, unless
     ``null_token`` names the text that marks a null (then empty text stays
-    empty text). ``limit`` keeps the first rows of the file order for a quick look.
+    empty text).
     """
     reader = (
         spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
@@ -30,8 +29,7 @@ def read_dataset(spark: SparkSession, path: str, types: dict[str, str] | None =
         reader = reader.option("nullValue", null_token).option("emptyValue", "")
     df = reader.csv(path)
     casts = {c: F.col(c).try_cast(t) for c, t in (types or {}).items() if c in df.columns}
-    out = df.withColumns(casts) if casts else df
-    return out.limit(limit) if limit is not None else out
+    return df.withColumns(casts) if casts else df
 
 
 def write_dataset_text(df: DataFrame, path: str, name_col: str | None = None, sep: str = ",",

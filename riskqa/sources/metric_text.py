@@ -17,12 +17,26 @@ def parse_value(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT) | text.rlike(_SPECIAL), text.try_cast("double"))
 
 
+def escaped(value: Column) -> Column:
+    """A label value as it stands between quotes: backslashes, quotes and line breaks behind a backslash."""
+    value = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    return F.replace(value, F.lit("\n"), F.lit("\\n"))
+
+
+def unescaped(value: Column) -> Column:
+    """A label value as it was before ``escaped``."""
+    # Double backslashes step aside first, so that none is taken for the start of another pair
+    aside = F.replace(value, F.lit("\\\\"), F.lit("\0"))
+    plain = F.replace(F.replace(aside, F.lit("\\n"), F.lit("\n")), F.lit('\\"'), F.lit('"'))
+    return F.replace(plain, F.lit("\0"), F.lit("\\"))
+
+
 def labels_map(sample: Column) -> Column:
     """``{k: v}`` from the ``k="v"`` pairs inside braces; the first of repeated keys wins."""
     inside = F.regexp_extract(sample, r"\{(.*)\}", 1)
     keys = F.regexp_extract_all(inside, F.lit(_LABEL_PAIR), 1)
     vals = F.regexp_extract_all(inside, F.lit(_LABEL_PAIR), 2)
-    entries = F.transform(keys, lambda k, i: F.struct(k.alias("key"), vals[i].alias("value")))
+    entries = F.transform(keys, lambda k, i: F.struct(k.alias("key"), unescaped(vals[i]).alias("value")))
     first = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
     return F.map_from_entries(first)
 
@@ -48,7 +62,7 @@ def sample_lines(samples: DataFrame) -> DataFrame:
     """Exposition lines: one ``# TYPE`` line per metric, then ``metric{k="v",...} value`` lines,
     with an ordering key ``(metric, 0 for TYPE else 1, labels text)``."""
     pairs = F.array_join(
-        F.transform(F.array_sort(F.map_entries("labels")), lambda e: F.concat(e["key"], F.lit('="'), e["value"], F.lit('"'))),
+        F.transform(F.array_sort(F.map_entries("labels")), lambda e: F.concat(e["key"], F.lit('="'), escaped(e["value"]), F.lit('"'))),
         ",",
     )
     label_text = F.when(F.size("labels") > 0, F.concat(F.lit("{"), pairs, F.lit("}"))).otherwise(F.lit(""))

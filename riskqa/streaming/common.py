@@ -27,9 +27,8 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bo
 
 
 def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing only that partition on a replay."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Write one micro-batch's rows under ``batch_id=<id>``, replacing only that folder on a replay; no rows still leave their schema."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -44,8 +44,8 @@ def stream_running_metrics(events: DataFrame, out: str, checkpoint: str, edges=s
     bucket_parts = []
     for i in range(len(labels)):
         hit = score.isNotNull() & (idx == F.lit(i))
-        bucket_parts.append(F.sum(F.when(hit, 1).otherwise(0)).alias(f"all_{i}"))
-        bucket_parts.append(F.sum(F.when(hit & valid, 1).otherwise(0)).alias(f"valid_{i}"))
+        bucket_parts.append(F.count_if(hit).alias(f"all_{i}"))
+        bucket_parts.append(F.count_if(hit & valid).alias(f"valid_{i}"))
     state = events.groupBy().agg(*snapshot_parts(), *bucket_parts)
 
     def emit(batch: DataFrame, batch_id: int) -> None:

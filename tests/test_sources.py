@@ -40,7 +40,6 @@ def test_text_dataset_per_name_folders(spark, tmp_path):
     # Without a null token an empty cell is missing, as in a raw extract.
     plain = {r["n"]: r["label"] for r in read_dataset(spark, path, {"n": "int"}).collect()}
     assert plain[3] is None and plain[1] == " High Risk\t"
-    assert read_dataset(spark, path, {"n": "int"}, limit=2).count() == 2
 
 
 def test_prediction_log_json_lines_round_trip(spark, data_root, tmp_path):
