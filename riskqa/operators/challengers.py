@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 from riskqa.functions.values import clean_double, safe_div
+from riskqa.operators.evaluate import average_ranks
 from riskqa.operators.ordering import exact_quantiles
+from riskqa.session import materialize
 
 # Chi-squared with one degree of freedom, 5% level.
 CRITICAL = 3.841
@@ -71,3 +73,42 @@ def find_weak_slices(scored: DataFrame, medians: dict[str, float], threshold: fl
         (recall - F.col("overall")).alias("recall_gap"),
     )
     return found.withColumn("weak", (F.col("positives") >= min_positives) & (F.col("recall_gap") < -gap))
+
+
+def compare_auroc(scored: DataFrame) -> DataFrame:
+    """For every two runs, both AUROC values on the records they share, and whether they differ by more than chance (DeLong).
+
+    ``scored`` holds evaluable rows with ``run_name``, ``record_id``, ``score_id``, ``label`` and ``clean_score``. A record's
+    placement under a run is the share of the other class that the run ranks on the right side of it: its rank among all records
+    less its rank in its own class. The spread of the differences between placements gives the standard error.
+    """
+    latest = scored.groupBy("run_name", "record_id", "label").agg(F.max_by("clean_score", "score_id").alias("clean_score"))
+    own = materialize(latest)
+    first = own.withColumnsRenamed({"run_name": "first_run", "clean_score": "first"})
+    second = own.select("record_id", F.col("run_name").alias("second_run"), F.col("clean_score").alias("second"))
+    runs = ["first_run", "second_run"]
+    shared = materialize(first.join(second, "record_id").filter("first_run < second_run"))
+    totals = shared.groupBy(*runs).agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("label") == specs.POSITIVE).alias("positives"))
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("clean_score")) for s in ("first", "second")])
+    ranked = average_ranks(average_ranks(shared.select(*runs, "record_id", "label", F.inline(sides)), [*runs, "side"], name="rank_in_all"), [*runs, "side", "label"], name="rank_in_class")
+    # One row per run pair, score and class says how many of the other class lie below
+    below = F.col("rank_in_all") - F.col("rank_in_class")
+    sign = F.when(F.col("side") == "first", 1).otherwise(-1)
+    both = ranked.groupBy(*runs, "record_id", "label").agg(
+        F.sum(F.when(F.col("side") == "first", below)).alias("first"), F.sum(below * sign).alias("less"),
+    )
+    high = F.col("label") == specs.POSITIVE
+    sums = both.groupBy(*runs).agg(
+        F.sum(F.when(high, F.col("first"))).alias("first"), F.sum(F.when(high, F.col("less"))).alias("less"),
+        F.var_samp(F.when(high, F.col("less"))).alias("of_positives"), F.var_samp(F.when(~high, F.col("less"))).alias("of_negatives"),
+    )
+    p = F.col("positives").cast("double")
+    n = F.col("records") - p
+    out = totals.join(sums, runs).withColumns({
+        "first_auroc": F.try_divide("first", p * n), "difference": F.try_divide("less", p * n),
+        # Counts of the other class become shares of it
+        "standard_error": F.sqrt(F.try_divide("of_positives", p * n * n) + F.try_divide("of_negatives", n * p * p)),
+    }).withColumn("second_auroc", F.col("first_auroc") - F.col("difference"))
+    clear = F.abs("difference") > 1.96 * F.col("standard_error")
+    verdict = F.when(clear & (F.col("difference") > 0), "first").when(clear, "second").otherwise("undecided")
+    return out.select(*runs, "records", "positives", "first_auroc", "second_auroc", "difference", "standard_error", verdict.alias("verdict"))

@@ -114,11 +114,17 @@ def published_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PUBLISHED).parquet(f"{folder}/published")
 
 
-def newest_model(spark: SparkSession, folder: str, name: str | None = None) -> PipelineModel | None:
-    """The model published last, of those with that name if one is given; None if there is none."""
+def newest_path(spark: SparkSession, folder: str, name: str | None = None) -> str | None:
+    """Where the model published last is saved, of those with that name if one is given; None if there is none."""
     models = published_models(spark, folder)
     row = (models.filter(F.col("name") == name) if name else models).orderBy(F.desc("published_at"), "path").first()
-    return PipelineModel.load(row.path) if row else None
+    return row.path if row else None
+
+
+def newest_model(spark: SparkSession, folder: str, name: str | None = None) -> PipelineModel | None:
+    """The model at ``newest_path``, or None."""
+    path = newest_path(spark, folder, name)
+    return PipelineModel.load(path) if path else None
 
 
 class LinearRiskModel:

@@ -14,6 +14,7 @@ from riskqa.operators import evaluate as E
 from riskqa.operators import models as M
 from riskqa.operators import prepare as P
 from riskqa.operators import requests as R
+from riskqa.operators.explain import explain_scores
 from riskqa.plans.prepare import clean_vitals, prepare_datasets
 from riskqa.session import lasting_dir, materialize
 from riskqa.sources.tables import ranges, read_table, spread
@@ -108,6 +109,18 @@ def predict_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None
                      keep=["call_id", "request_id", "model_version", "threshold"])
 
 
+def explain_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each vital sign adds to or takes from the baseline forest's score of every evaluation record.
+
+    As in ``predict_batch``, the newest baseline forest under ``out_dir`` is explained, or one is trained and published first.
+    """
+    splits = _splits(spark, data_dir)
+    folder = lasting_dir(spark, "models", out_dir)
+    if M.newest_path(spark, folder, M.BASELINE) is None:
+        M.publish(fit_risk_forest(spark, data_dir, splits), folder, specs.FEATURES, specs.OPERATING_THRESHOLD)
+    return explain_scores(_split(spark, data_dir, "evaluation", splits), M.newest_path(spark, folder, M.BASELINE))
+
+
 # The Sundays on which the risk model is retrained.
 RETRAINED_AT = tuple(dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in (8, 15, 22, 29))
 

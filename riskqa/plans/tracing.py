@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskqa.operators import monitor, traces
+from riskqa.operators import critical_path, monitor, traces
 from riskqa.sources.tables import read_table
 
 
@@ -24,6 +24,11 @@ def edge_latency_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.edge_latency_quantile(read_table(spark, data_dir, "spans"))
 
 
+def trace_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain of spans that sets each request's duration, with the time each span adds to it."""
+    return critical_path.trace_critical_path(read_table(spark, data_dir, "spans"))
+
+
 def trace_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waterfall of every trace holding a server error."""
     return traces.trace_waterfall(read_table(spark, data_dir, "spans"))
