@@ -19,12 +19,24 @@ def find_incidents(events: DataFrame, limits: dict[str, float | None]) -> DataFr
     ``latency`` of an hour; a signal without a limit has no incidents. An hour without events ends an incident. The owner
     is the one with most failed events of the incident, the first by name on a tie.
     """
-    timed = events.filter(F.col("event_time").isNotNull()).withColumn("hour", F.floor(F.unix_seconds("event_time") / HOUR))
-    failed = F.col("status_code") >= 400
-    hours = timed.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("requests"),
-        (F.count(F.when(failed, 1)) / F.count(F.lit(1))).alias("error_rate"),
-        F.avg(clean_double(F.col("latency_ms"))).alias("latency"),
+    return incidents_of_hours(hourly_health(events), limits)
+
+
+def hourly_health(events: DataFrame) -> DataFrame:
+    """Sums that make up incidents, per clock hour and owner; they add up over any split of the events."""
+    hour = F.floor(F.unix_seconds("event_time") / HOUR)
+    latency = clean_double(F.col("latency_ms"))
+    return events.filter(F.col("event_time").isNotNull()).groupBy(hour.alias("hour"), "owner").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code") >= 400).alias("failed"),
+        F.sum(latency).alias("latency_sum"), F.count(latency).alias("latency_count"),
+    )
+
+
+def incidents_of_hours(health: DataFrame, limits: dict[str, float | None]) -> DataFrame:
+    """The incidents that follow from the rows of ``hourly_health``."""
+    hours = health.groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("requests", "failed", "latency_sum", "latency_count")]).select(
+        "hour", "requests", (F.col("failed") / F.col("requests")).alias("error_rate"),
+        F.try_divide("latency_sum", "latency_count").alias("latency"),
     )
     signals = [
         F.struct(F.lit(name).alias("signal"), F.col(name).alias("value"), F.lit(limits.get(name)).cast("double").alias("limit"))
@@ -39,8 +51,8 @@ def find_incidents(events: DataFrame, limits: dict[str, float | None]) -> DataFr
         F.timestamp_seconds((F.max("hour") + 1) * HOUR).alias("ended_at"),
         F.sum("requests").alias("requests"), F.max("value").alias("peak"),
     )
-    owners = timed.filter(failed & F.col("owner").isNotNull()).groupBy("hour", "owner").agg(F.count(F.lit(1)).alias("n"))
-    owned = broken.select("signal", "run", "hour").join(owners, "hour").groupBy("signal", "run", "owner").agg(F.sum("n").alias("n"))
+    owners = health.filter("failed > 0 and owner is not null").select("hour", "owner", "failed")
+    owned = broken.select("signal", "run", "hour").join(owners, "hour").groupBy("signal", "run", "owner").agg(F.sum("failed").alias("n"))
     called = owned.groupBy("signal", "run").agg(F.min(F.struct(-F.col("n"), F.col("owner").alias("owner"))).alias("most"))
     return incidents.join(called, ["signal", "run"], "left").select(
         "signal", "started_at", "ended_at", "requests", "peak", F.col("most.owner").alias("owner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 from riskqa.operators import drift as D
-from riskqa.operators import monitor
+from riskqa.operators import joint_drift, monitor
 from riskqa.operators.quality import with_record_period
 from riskqa.session import job_output_dir, lasting_dir
 from riskqa.sources.metric_text import write_metric_text
@@ -49,6 +49,12 @@ def detect_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drift(spark, data_dir)[2].drop("_order")
 
 
+def detect_joint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two vital signs, whether they go together in another way than before, whatever each does on its own."""
+    sided = with_record_period(read_vitals(spark, data_dir)).withColumn("side", F.col("period"))
+    return joint_drift.detect_joint_drift(sided.select("record_id", "side", *specs.FEATURES))
+
+
 def baseline_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A frozen per-feature profile of the baseline vitals, stored as a table for later drift jobs."""
     profile = D.baseline_profile(vitals_values(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskqa.operators import models as M
 from riskqa.operators import scoring
+from riskqa.plans.diagnosis import incident_limits
 from riskqa.plans.drift import baseline_profile
 from riskqa.session import lasting_dir
 from riskqa.sources.tables import ranges, read_table
@@ -83,3 +84,9 @@ def stream_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{base}/events").drop("batch_id")
 
 
+def stream_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Incidents kept current over the prediction-log stream, with a notice whenever one opens or closes."""
+    base = lasting_dir(spark, "stream_incidents", out_dir)
+    events = _stream(spark, data_dir, "prediction_events", max_files)
+    run([S.stream_incidents(events, incident_limits(spark, data_dir), base, f"{base}/checkpoint")])
+    return latest_batch(spark, f"{base}/incidents").drop("open")

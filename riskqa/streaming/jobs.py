@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskqa import specs
 from riskqa.operators import drift as D
-from riskqa.operators import monitor
+from riskqa.operators import incidents, monitor
 from riskqa.operators import requests as R
 from riskqa.operators import traces as T
 from riskqa.operators.monitor import bucket_index, bucket_labels, snapshot_from_parts, snapshot_parts
+from riskqa.session import materialize
 from riskqa.sources import eventlog
 from riskqa.streaming.common import append_to_files, write_batch_partition
 
@@ -175,3 +176,38 @@ def stream_request_scoring(requests: DataFrame, contracts_path: str, bounds: dic
     w = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     return w.start()
+
+
+def stream_incidents(events: DataFrame, limits: dict[str, float | None], out: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Incidents of everything seen so far, written per batch to ``incidents``, and a notice to ``notices`` whenever one
+    is ``opened``, ``closed`` or, after late events, ``withdrawn``.
+
+    The state holds sums per hour and owner, to which every event adds once, however late. An incident is open while it takes in
+    the newest hour of the log. A batch that runs again after a stop replaces what it wrote.
+    """
+    health = incidents.hourly_health(monitor.with_event_time(events))
+    key = ["signal", "started_at"]
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hours = materialize(batch)
+        newest = F.timestamp_seconds(F.lit(hours.agg(F.max("hour")).first()[0]) * incidents.HOUR)
+        found = incidents.incidents_of_hours(hours, limits).withColumn("open", F.coalesce(F.col("ended_at") > newest, F.lit(False)))
+        write_batch_partition(found, batch_id, f"{out}/incidents")
+        now = spark.read.schema(found.schema).parquet(f"{out}/incidents/batch_id={batch_id}")
+        before = now.limit(0)
+        if batch_id:
+            before = spark.read.schema(found.schema).parquet(f"{out}/incidents/batch_id={batch_id - 1}")
+        both = now.select(*key, "owner", "open").join(before.select(*key, F.col("owner").alias("last_owner"), F.col("open").alias("was_open")), key, "full")
+        opened, gone = F.col("was_open").isNull(), F.col("open").isNull()
+        notices = F.when(gone, F.array(F.lit("withdrawn"))).otherwise(F.concat(
+            F.when(opened, F.array(F.lit("opened"))).otherwise(F.array()),
+            F.when(~F.col("open") & (opened | F.col("was_open")), F.array(F.lit("closed"))).otherwise(F.array()),
+        ))
+        told = both.select(*key, F.coalesce("owner", "last_owner").alias("owner"), F.explode(notices).alias("notice"))
+        write_batch_partition(told, batch_id, f"{out}/notices")
+
+    w = health.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(emit)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
