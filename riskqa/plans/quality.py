@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskqa.operators import quality as Q
+from riskqa.operators import rules
 from riskqa.session import job_output_dir
 from riskqa.sources.tables import ranges, read_table, read_vitals, suite_rules
 
@@ -133,6 +134,11 @@ def unexpected_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.unexpected_samples(read_vitals(spark, data_dir), rules)
 
 
+def suggest_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that all raw vitals obey: filled columns, value sets, keys and dependencies between columns."""
+    return rules.suggest_expectations(read_table(spark, data_dir, "vitals"))
+
+
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role, type, missing share, first sample and range rule of every column."""
     return Q.column_catalog(read_vitals(spark, data_dir), _dataset_ranges(spark, data_dir))
