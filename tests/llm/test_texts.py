@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import time
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from zlib import crc32
@@ -13,7 +14,7 @@ import pytest
 from riskqa.llm import labelled, licences, packing, quality, secrets, toxicity
 from riskqa.llm.decontaminate import find_passages
 from riskqa.llm.packing import Encoder, best_fit, pack_documents
-from riskqa.llm.sharding import kd_shards, number_rows
+from riskqa.llm.sharding import document_shards, kd_shards, number_rows
 from tests.llm.rows import SCHEMA, invented_texts, odd_docs
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -160,14 +161,58 @@ def test_wrapped_licence_headers_are_named(spark):
     assert found == [(i, 1, "gpl" if i < 4 else "bsd") for i in range(8)] + [(8, 1, "gpl"), (8, 2, "mit")]
 
 
+# Usual headers of source files and web pages, most of them longer than what the scan learns from
+HEADERS = {
+    "agpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "apache": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "gpl": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "mit": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
+    "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one there.",
+    "public-domain": "This is free and unencumbered software released into the public domain.",
+}
+OTHERS = [
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appears.",
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "SPDX-License-Identifier: MIT",
+]
+
+
+@pytest.mark.parametrize("width", [10_000, 72])
+def test_related_licences_are_told_apart(spark, width):
+    texts = ["x = 1\n" + "\n".join(f"# {line}" for line in textwrap.wrap(t, width)) for t in [*HEADERS.values(), *OTHERS]]
+    docs = spark.createDataFrame(list(enumerate(texts + invented_texts(60))), "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).collect())
+    first = [(i, family) for i, paragraph, family in found if paragraph == 1]
+    assert first == list(enumerate([*HEADERS, *["unknown"] * len(OTHERS)]))
+    assert all(family == "unknown" for _, paragraph, family in found if paragraph > 1)
+
+
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcdé ", k=rng.randint(1, 900))) for _ in range(2_000)]
+    rows = [(i, t, rng.choice(["en", "de", None])) for i, t in enumerate(texts + texts[:600] + [None, "", None])]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = document_shards(spark, str(tmp_path)).toPandas()
+    assert len(out) == len(rows) and out.groupby("text_crc32").shard.nunique().max() == 1
+    sizes = out.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.1 * sizes.min()
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(4)
     rows = [(i, rng.randint(1, 500), rng.random(), rng.random()) for i in range(6_000)]
     rows += [(10_000 + i, 100, 0.5, None) for i in range(2_500)]  # one text with a large share of all rows
     table = spark.createDataFrame(rows, "id bigint, size bigint, x double, y double").selectExpr("*", "if(id < 10000, id div 2, -1) as text")
     table = table.withColumns({"x": table.text % 97 / 97.0})
-    out = number_rows(kd_shards(table.drop("y"), ["x"], 5, weight="size", text_hash="text", row_key="id"), "shard", "id", 7).toPandas()
+    clashing = table.drop("y").selectExpr("*", "id as axis", "id as cut", "id as own", "id as slice", "id as before")
+    out = number_rows(kd_shards(clashing, ["x"], 5, weight="size", text_hash="text", row_key="id"), "shard", "id", 7).toPandas()
     sizes = out.groupby("shard")["size"].sum()
+    assert all((out[c] == out.id).all() for c in ("axis", "cut", "own", "slice", "before"))
     assert len(out) == len(rows) and len(sizes) == 5 and sizes.max() < 1.02 * sizes.min()
     assert all(sorted(own) == list(range(len(own))) for _, own in out.groupby("shard").slot)
     assert out[out.text >= 0].groupby("text").shard.nunique().max() == 1
