@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskqa.llm.batches import read_table, saved
+from riskqa.llm.batches import read_table, saved, unused_name
 
 # A place on a dimension has four digits: two of the metadata value, then one of the text's hash and one of the row's.
 DIGIT_BITS = 12
 DIGITS = 4
-# Copies of a text stay together unless they make up more than this share of a shard.
-WHOLE_SHARE = 0.01
 # Rows that one task numbers.
 SLICE_ROWS = 10_000
 
@@ -26,18 +24,20 @@ def scaled_log(value: Column) -> Column:
     return F.least(F.log2(F.greatest(value.cast("double"), F.lit(0.0)) + 1) / 40, F.lit(1.0))
 
 
-def scaled_hash(value: Column) -> Column:
-    """A name as a repeatable number from 0 to 1; null is a name of its own."""
-    return F.pmod(F.xxhash64(value), F.lit(1 << 20)) / float(1 << 20)
+def accented_share(text: Column) -> Column:
+    """The share of a text's bytes that go beyond one per character, which tells languages and scripts apart; 0 without text."""
+    size = F.octet_length(text)
+    return F.coalesce(F.try_divide(size - F.char_length(text), size), F.lit(0.0)).cast("double")
 
 
-def kd_shards(rows: DataFrame, dimensions: list[str], n_shards: int, *, weight: str, text_hash: str, row_key: str) -> DataFrame:
+def kd_shards(rows: DataFrame, dimensions: list[str], n_shards: int, *, weight: str, text_hash: str, row_key: str, whole_share: float = 0.05) -> DataFrame:
     """``rows`` with ``shard``, from 0 to ``n_shards - 1``, of nearly equal sums of ``weight``.
 
     ``dimensions`` are columns from 0 to 1; null counts as 0, values beyond as the nearer end. Rows with equal ``text_hash`` and dimensions stay in one shard unless they
-    outweigh ``WHOLE_SHARE`` of it. Columns named ``shard``, ``leaves``, ``place`` are replaced. An empty table stays empty.
+    make up more than ``whole_share`` of its weight: below that, copies stay together, above it, sizes stay even. Columns named ``shard``, ``leaves``, ``place`` are replaced. An empty table stays empty.
     """
     top = F.lit((1 << 2 * DIGIT_BITS) - 1)
+    axis, at_cut = unused_name(rows, "axis"), unused_name(rows, "cut")
     out = rows.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)})
     low_digits = F.pmod(F.xxhash64(text_hash), F.lit(1 << DIGIT_BITS)) * (1 << DIGIT_BITS) + F.pmod(F.xxhash64(row_key), F.lit(1 << DIGIT_BITS))
     left = n_shards
@@ -45,22 +45,22 @@ def kd_shards(rows: DataFrame, dimensions: list[str], n_shards: int, *, weight:
         spread = [F.coalesce(F.max(d) - F.min(d), F.lit(0.0)) for d in dimensions]
         widest = F.array_position(F.array(*spread), F.array_max(F.array(*spread))).cast("int")
         nodes = saved(out.filter("leaves > 1").groupBy("shard", "leaves").agg(widest.alias("axis"), F.sum(weight).alias("total")))
-        placed = out.join(F.broadcast(nodes.select("shard", "axis")), "shard", "left")  # at most one row per shard
-        value = F.coalesce(F.element_at(F.array(*dimensions), F.coalesce("axis", F.lit(1))), F.lit(0.0))
+        placed = out.join(F.broadcast(nodes.select("shard", F.col("axis").alias(axis))), "shard", "left")  # at most one row per shard
+        value = F.coalesce(F.element_at(F.array(*dimensions), F.coalesce(axis, F.lit(1))), F.lit(0.0))
         place = (F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) * top).cast("long") * (1 << 2 * DIGIT_BITS) + low_digits
-        placed = saved(placed.withColumn("place", place).drop("axis"))
-        cuts = weighted_cuts(placed, nodes, weight)
+        placed = saved(placed.withColumn("place", place).drop(axis))
+        cuts = weighted_cuts(placed, nodes, weight, whole_share)
         # The left child keeps the node's number, the right one starts after the left child's shards
         fewer = F.floor(F.col("leaves") / 2).cast("int")
-        right = F.col("cut").isNotNull() & (F.col("place") >= F.col("cut"))
-        child = F.when(F.col("cut").isNull(), F.col("leaves")).when(right, F.col("leaves") - fewer).otherwise(fewer)
-        out = placed.join(F.broadcast(cuts), "shard", "left").withColumns({"shard": F.when(right, F.col("shard") + fewer).otherwise(F.col("shard")), "leaves": child})
-        out = out.drop("cut", "place")
+        right = F.col(at_cut).isNotNull() & (F.col("place") >= F.col(at_cut))
+        child = F.when(F.col(at_cut).isNull(), F.col("leaves")).when(right, F.col("leaves") - fewer).otherwise(fewer)
+        out = placed.join(F.broadcast(cuts.withColumnRenamed("cut", at_cut)), "shard", "left").withColumns({"shard": F.when(right, F.col("shard") + fewer).otherwise(F.col("shard")), "leaves": child})
+        out = out.drop(at_cut, "place")
         left = (left + 1) // 2
     return out.drop("leaves")
 
 
-def weighted_cuts(placed: DataFrame, nodes: DataFrame, weight: str) -> DataFrame:
+def weighted_cuts(placed: DataFrame, nodes: DataFrame, weight: str, whole_share: float) -> DataFrame:
     """``shard`` and ``cut`` per node: rows from place ``cut`` on go right, so that the left child has its share."""
     zero = F.lit(0).cast("long")
     wanted = F.col("total") * F.floor(F.col("leaves") / 2) / F.col("leaves")
@@ -72,7 +72,7 @@ def weighted_cuts(placed: DataFrame, nodes: DataFrame, weight: str) -> DataFrame
     # All copies of the text at the cut go to the side where more of them belong, unless they weigh too much
     mostly_left = F.col("wanted") - F.col("below") > F.col("here") / 2
     whole = (F.col("prefix") + mostly_left.cast("long")) * (1 << DIGIT_BITS)
-    cut = F.when(F.col("here") <= WHOLE_SHARE * F.col("size"), whole).otherwise(F.col("exact"))
+    cut = F.when(F.col("here") <= whole_share * F.col("size"), whole).otherwise(F.col("exact"))
     return saved(state.join(exact, "shard").select("shard", cut.alias("cut")))
 
 
@@ -93,25 +93,29 @@ def narrow(placed: DataFrame, state: DataFrame, weight: str, digit: int) -> Data
 
 def number_rows(rows: DataFrame, shard: str, row_key: str, slices: int) -> DataFrame:
     """``rows`` with ``slot``: numbers from 0 without gaps in every shard, by slices that are numbered on their own."""
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(row_key), F.lit(slices)))
-    counts = sliced.groupBy(shard, "slice").count()
-    before = F.sum("count").over(Window.partitionBy(shard).orderBy("slice")) - F.col("count")  # one row per slice
-    own = F.row_number().over(Window.partitionBy(shard, "slice").orderBy(row_key)) - 1
-    numbered = sliced.withColumn("own", own).join(counts.select(shard, "slice", before.alias("before")), [shard, "slice"])
-    return numbered.withColumn("slot", F.col("before") + F.col("own")).drop("slice", "own", "before")
+    part, at, start = (unused_name(rows, name) for name in ("slice", "own", "before"))
+    sliced = rows.withColumn(part, F.pmod(F.xxhash64(row_key), F.lit(slices)))
+    counts = sliced.groupBy(shard, part).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy(shard).orderBy(part)) - F.col("n")  # one row per slice
+    own = F.row_number().over(Window.partitionBy(shard, part).orderBy(row_key)) - 1
+    numbered = sliced.withColumn(at, own).join(counts.select(shard, part, before.alias(start)), [shard, part])
+    return numbered.withColumn("slot", F.col(start) + F.col(at)).drop(part, at, start)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of nearly equal bytes, alike in size and language."""
+    """Every document's place in eight shards of nearly equal bytes, alike in size and script.
+
+    All dimensions come from the text itself, so that equal texts have equal places.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         scaled_log(F.octet_length(text)).alias("by_size"),
-        scaled_hash(F.col("lang")).alias("by_lang"),
+        accented_share(text).alias("by_script"),
     )
     docs = saved(docs)
-    sharded = saved(kd_shards(docs, ["by_size", "by_lang"], 8, weight="size", text_hash="text_crc32", row_key="doc_id"))
+    sharded = saved(kd_shards(docs, ["by_size", "by_script"], 8, weight="size", text_hash="text_crc32", row_key="doc_id"))
     placed = number_rows(sharded, "shard", "doc_id", 1 + docs.count() // SLICE_ROWS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
