@@ -38,6 +38,18 @@ def contract_regression(cases: DataFrame, bounds: dict, features=specs.FEATURES)
     )
 
 
+def decision_flips(decisions: DataFrame, by: str, old: str, new: str) -> DataFrame:
+    """Per value of ``by``, null included: requests, those that the ``old`` and the ``new`` decision call high-risk, and those that turn."""
+    was, is_now = F.col(old) == specs.POSITIVE, F.col(new) == specs.POSITIVE
+    return decisions.groupBy(by).agg(
+        F.count("*").alias("requests"),
+        F.count_if(was).alias("old_high"),
+        F.count_if(is_now).alias("new_high"),
+        F.count_if(~was & is_now).alias("turned_high"),
+        F.count_if(was & ~is_now).alias("turned_low"),
+    )
+
+
 def version_runs(runs: DataFrame) -> DataFrame:
     """The latest-started run tagged with each model version."""
     tagged = runs.filter(F.col("tags")["model_version"].isNotNull())

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 from riskqa.functions import json as J
+from riskqa.functions.labels import canonical_label, is_class
+from riskqa.functions.values import parse_decimal_text
 from riskqa.operators import evaluate as E
 from riskqa.operators import models as M
 from riskqa.operators import prepare as P
 from riskqa.operators import requests as R
 from riskqa.operators.explain import explain_scores
+from riskqa.operators.release import decision_flips
 from riskqa.plans.prepare import clean_vitals, prepare_datasets
 from riskqa.session import lasting_dir, materialize
 from riskqa.sources.tables import ranges, read_table, spread
@@ -100,13 +103,32 @@ def predict_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None
     requests = R.assign_correlation_ids(spread(read_table(spark, data_dir, "serving_requests")))
     feats = accepted_features(spark, requests, data_dir, ["call_id", "request_id", "model_version"])
     rows = feats.join(read_table(spark, data_dir, "model_contracts").select("model_version", "threshold"), "model_version")
+    return M.predict(baseline_forest(spark, data_dir, out_dir), rows, threshold=F.col("threshold"),
+                     keep=["call_id", "request_id", "model_version", "threshold"])
+
+
+def baseline_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PipelineModel:
+    """The newest baseline forest published under ``out_dir``; if there is none, one is trained and published first."""
     folder = lasting_dir(spark, "models", out_dir)
     model = M.newest_model(spark, folder, M.BASELINE)
     if model is None:
         M.publish(fit_risk_forest(spark, data_dir), folder, specs.FEATURES, specs.OPERATING_THRESHOLD)
         model = M.newest_model(spark, folder, M.BASELINE)
-    return M.predict(model, rows, threshold=F.col("threshold"),
-                     keep=["call_id", "request_id", "model_version", "threshold"])
+    return model
+
+
+def rehearse_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per client, how many logged decisions would turn if the baseline forest had answered the same requests.
+
+    Counts events with a score, a class and all features as numbers. As in ``predict_batch``, the newest baseline forest
+    under ``out_dir`` answers them.
+    """
+    numbers = {f: parse_decimal_text(F.col("features")[f]) for f in specs.FEATURES}
+    events = read_table(spark, data_dir, "prediction_events").filter("score is not null").select(
+        "client_id", canonical_label(F.col("prediction")).alias("logged"), *(v.alias(f) for f, v in numbers.items()))
+    whole = events.filter(is_class(F.col("logged"))).dropna(subset=list(specs.FEATURES))
+    answered = M.predict(baseline_forest(spark, data_dir, out_dir), whole, keep=["client_id", "logged"])
+    return decision_flips(answered, "client_id", old="logged", new="prediction")
 
 
 def explain_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
