@@ -11,6 +11,9 @@ is ordered in a single task.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,11 +166,19 @@ def confusion_matrix(df: DataFrame, by: list[str], threshold: float = specs.OPER
     )
 
 
+# Thresholds measured in one pass; each adds expressions to the plan.
+THRESHOLDS_PER_SCAN = 200
+
+
 def threshold_sweep(df: DataFrame, by: list[str], thresholds: list[float]) -> DataFrame:
     """Per group and threshold: precision, recall, FP, FN and predicted-positive count and percent.
 
-    All thresholds are measured in one aggregate over one scan.
+    Every ``THRESHOLDS_PER_SCAN`` thresholds are measured in one aggregate over one scan.
     """
+    return reduce(DataFrame.union, (_swept(df, by, part) for part in list(batched(thresholds, THRESHOLDS_PER_SCAN)) or [()]))
+
+
+def _swept(df: DataFrame, by: list[str], thresholds: tuple[float, ...]) -> DataFrame:
     ev = evaluable(df)
     pos = F.col("label") == F.lit(specs.POSITIVE)
     s = F.col("clean_score")

@@ -142,18 +142,11 @@ def ordered_split(df: DataFrame, fraction: float = 0.7, minimum: int = 4, order_
     return j.withColumn("split", F.when(F.col("_p") < cut, F.lit("train")).otherwise(F.lit("test"))).drop("_one", "_n", "_p")
 
 
-# Samples up to this size are taken as a top-k of the hash; larger ones rank the hashes in parallel.
-TOP_K_SAMPLE_LIMIT = 1_000
-
-
 def sample_rows(df: DataFrame, n: int, seed: int = 42, key: str = "record_id") -> DataFrame:
     """Exactly ``n`` rows without replacement in keyed-hash order; all rows when ``n <= 0`` or the table is smaller."""
     if n <= 0:
         return df
     hashed = df.withColumn("_h", _hash_order(seed, key))
-    if n <= TOP_K_SAMPLE_LIMIT:
-        # A bounded top-k: each task keeps its n smallest hashes, one task merges tasks x n rows.
-        return hashed.orderBy("_h", key).limit(n).drop("_h")
     ranked = running_sums(hashed, [], F.col("_h"), {"_pos": F.lit(1)}, tie_breakers=[F.col(key)])
     return ranked.filter(F.col("_pos") <= n).drop("_h", "_pos")
 

@@ -9,6 +9,9 @@ consulted before expressions are built.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -572,6 +575,8 @@ NOT_NULL = "expect_column_values_to_not_be_null"
 IN_SET = "expect_column_values_to_be_in_set"
 BETWEEN = "expect_column_values_to_be_between"
 SUPPORTED = (EXIST, NOT_NULL, IN_SET, BETWEEN)
+# Rules measured in one pass over a table; each adds an expression to the plan.
+RULES_PER_SCAN = 500
 
 
 def _rule_value(df_types: dict, column: str, label: str) -> Column:
@@ -600,7 +605,11 @@ def _offends(df_types: dict, rule: dict, label: str) -> Column | None:
 
 
 def expectation_results(df: DataFrame, rules: list[dict], label: str = specs.LABEL) -> DataFrame:
-    """One result row per rule, every rule measured in one aggregate over the table."""
+    """One result row per rule, measured in one aggregate over the table for every ``RULES_PER_SCAN`` rules."""
+    return reduce(DataFrame.union, (_measured(df, part, label) for part in list(batched(rules, RULES_PER_SCAN)) or [()]))
+
+
+def _measured(df: DataFrame, rules: tuple[dict, ...], label: str) -> DataFrame:
     types = _types(df)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for r in rules:
@@ -685,9 +694,9 @@ def unexpected_samples(df: DataFrame, rules: list[dict], k: int = 5, order_by: s
         )
     if not structs:
         return df.sparkSession.createDataFrame([], "rule_id bigint, rank int, record_id bigint, value string")
-    hits = df.select(F.col(order_by).alias("record_id"), F.explode(F.array_compact(F.array(*structs))).alias("h")).select(
-        "h.rule_id", "record_id", "h.value"
-    )
+    found = [df.select(F.col(order_by).alias("record_id"), F.explode(F.array_compact(F.array(*part))).alias("h"))
+             for part in batched(structs, RULES_PER_SCAN)]
+    hits = reduce(DataFrame.union, found).select("h.rule_id", "record_id", "h.value")
     w = Window.partitionBy("rule_id").orderBy("record_id")
     ranked = hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("rule_id", F.col("rank").cast("int"), "record_id", "value")

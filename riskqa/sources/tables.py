@@ -1,8 +1,7 @@
-"""Loading the source tables and the small configuration tables.
+"""Loading the source tables and the rules and limits that shape how expressions are built.
 
-Data tables are read lazily as DataFrames. Configuration tables (expectation
-rules, monitor limits) drive how expressions are built, so their rows are
-brought to the driver; they are size-checked first.
+Data tables are read lazily as DataFrames. Rules and limits are reduced by Spark to what a job uses before they reach the
+driver: one range per column, one value per named limit.
 """
 
 from __future__ import annotations
@@ -12,10 +11,6 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 
-# Configuration tables larger than this are a data error, not configuration.
-MAX_CONFIG_ROWS = 10_000
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -38,40 +33,27 @@ def read_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vitals").withColumnsRenamed(specs.RENAMES)
 
 
-def collect_config(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def suite_rules(rules: DataFrame, suite: str | None = None) -> list[dict]:
     """Rules of one suite (or all), ordered by rule id, as plain dicts."""
     if suite is not None:
         rules = rules.filter(F.col("suite") == suite)
-    rows = collect_config(rules.orderBy("rule_id"), "expectation_rules")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in rules.orderBy("rule_id").collect()]
 
 
 def ranges(rules: DataFrame, suite: str) -> dict[str, tuple[float | None, float | None]]:
-    """``{column: (min, max)}`` from the between-rules of a suite, in rule order."""
-    out: dict[str, tuple] = {}
-    for r in suite_rules(rules, suite):
-        if r["expectation_type"] == "expect_column_values_to_be_between":
-            out.setdefault(r["column_name"], (r["min_value"], r["max_value"]))
-    return out
+    """``{column: (min, max)}`` from the first between-rule of each column in a suite, in rule order."""
+    own = rules.filter((F.col("suite") == suite) & (F.col("expectation_type") == "expect_column_values_to_be_between"))
+    first = own.groupBy("column_name").agg(F.min(F.struct("rule_id", "min_value", "max_value")).alias("rule"))
+    return {r["column_name"]: (r["min_value"], r["max_value"]) for r in first.select("column_name", "rule.*").orderBy("rule_id").collect()}
 
 
-def limits(limits_df: DataFrame, scope: str, defaults: dict | None = None) -> dict[str, float]:
-    """``{limit_name: value}`` for a scope, over the given defaults."""
-    out = dict(defaults or {})
-    rows = collect_config(limits_df.filter(F.col("scope") == scope), "monitor_limits")
-    for r in rows:
-        out[r["limit_name"]] = float(r["value"])
-    return out
+def limits(limits_df: DataFrame, scope: str, defaults: dict[str, float]) -> dict[str, float]:
+    """The limits named in ``defaults`` with their value in a scope, the lowest if it has several, else the default."""
+    own = limits_df.filter((F.col("scope") == scope) & F.col("limit_name").isin(*defaults) & F.col("value").isNotNull())
+    return defaults | {r["limit_name"]: float(r["value"]) for r in own.groupBy("limit_name").agg(F.min("value").alias("value")).collect()}
 
 
 def limit_values(limits_df: DataFrame, name: str) -> list[float]:
     """Distinct values of one limit name, ascending."""
-    rows = collect_config(limits_df.filter(F.col("limit_name") == name).select("value").distinct(), "monitor_limits")
-    return sorted(float(r["value"]) for r in rows)
+    own = limits_df.filter((F.col("limit_name") == name) & F.col("value").isNotNull())
+    return sorted(float(r["value"]) for r in own.select("value").distinct().collect())
