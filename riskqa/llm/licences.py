@@ -8,7 +8,6 @@ paragraph holds most of one of the family's notices; a paragraph that reads like
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -62,7 +61,7 @@ NOTICES = {
     ],
 }
 NONE, UNKNOWN = "none", "unknown"
-# Words that only short references to a licence hold; a paragraph with one needs no known word pairs.
+# Words that only short references to a licence hold; a paragraph with one is reported whatever the model makes of it.
 REFERENCES = ("spdx-license-identifier", "style license", "style licence")
 WORD = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
 # Words that start a comment line in batch files and m4; other comment marks hold no letters.
@@ -133,20 +132,6 @@ def terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat("words", "pairs"))
 
 
-def key_words() -> list[str]:
-    """Words of which a paragraph has at least one if it is similar enough to any notice.
-
-    It may lack ``1 - SIMILARITY`` of a notice's word pairs, so of one pair more than that it holds one, and with it the
-    longer word of the pair. Pairs with long words are taken first, as these are rare.
-    """
-    found = set()
-    for notice in (n for own in NOTICES.values() for n in own):
-        own = re.findall(WORD, notice.lower())
-        longest = sorted({(a, b): max(a, b, key=len) for a, b in zip(own, own[1:], strict=False)}.values(), key=len, reverse=True)
-        found.update(longest[: int((1 - SIMILARITY) * len(longest)) + 1])
-    return sorted(found.union(REFERENCES))
-
-
 def train_licences(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> tuple[PipelineModel, list[str], float]:
     """The model, its classes in order, and the least probability of a family.
 
@@ -185,17 +170,16 @@ def find_licences(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
 
     ``doc_id``, ``paragraph`` (first line, from 0), ``family`` or ``unknown``, the family's ``probability`` and ``similarity``,
     the share of a notice's word pairs that the paragraph holds. Null and empty texts have no paragraphs; repeated rows
-    give repeated results. A paragraph is a line, or several over which a notice is wrapped, as in comments. Paragraphs
-    without a key word, or with fewer than two word pairs of any notice, are none unless they refer to a licence in short.
+    give repeated results. A paragraph is a line, or several over which a notice is wrapped, as in comments. The model judges
+    every paragraph that has two neighbouring words in common with a notice or refers to a licence in short.
     """
     model, classes, least = train_licences(docs, doc_id=doc_id, text=text)
     known = notices(docs.sparkSession).select("family", "pairs").collect()
     telling = sorted({p for row in known for p in row["pairs"]})
-    told = F.size(F.filter("pairs", lambda p: p.isin(telling)))
-    keyed = reduce(or_, (F.col("text").contains(w) for w in key_words()))
-    lines = with_once(paragraphs(docs, doc_id, text, telling).filter(keyed), words=words(F.col("text")))
     refers = reduce(or_, (F.col("text").contains(r) for r in REFERENCES))
-    lines = with_once(lines, pairs=pairs(F.col("words"))).filter((told > 1) | refers)
+    lines = with_once(paragraphs(docs, doc_id, text, telling), words=words(F.col("text")))
+    # Without a known pair, what the model says of a few words rests on those whose hashes collide with a notice's
+    lines = with_once(lines, pairs=pairs(F.col("words"))).filter(F.exists("pairs", lambda p: p.isin(telling)) | refers)
     found = with_family(model.transform(terms(lines)), classes)
     held = lambda row: F.size(F.array_intersect("pairs", F.array(*map(F.lit, row["pairs"])))) / len(row["pairs"])
     fits = with_once(found, fits=F.array(*(F.struct(held(r).alias("share"), F.lit(r["family"]).alias("of")) for r in known)))

@@ -192,6 +192,11 @@ def test_related_licences_are_told_apart(spark, width):
     assert all(family == "unknown" for _, paragraph, family in found if paragraph > 1)
 
 
+def test_short_notices_of_rare_words_are_judged(spark):
+    docs = spark.createDataFrame(list(enumerate(["a photo\nCC BY-SA 4.0.\nof a hill", *invented_texts(60)])), "doc_id bigint, text string")
+    assert [(r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).collect()] == [(0, 1, "unknown")]
+
+
 def test_equal_texts_share_a_shard(spark, tmp_path):
     rng = random.Random(12)
     texts = ["".join(rng.choices("abcdé ", k=rng.randint(1, 900))) for _ in range(2_000)]
