@@ -36,19 +36,21 @@ def parse_event_lines(lines: DataFrame, fields=specs.EVENT_FIELDS, required=spec
     A line is valid when it is a JSON object, every key is an event field, the
     required keys are present and every value is null or of the field's type;
     a number in quotes is a type error. The line is parsed once into a VARIANT
-    column and each field's JSON type is read once.
+    column, and its fields come out of a one-row generator: a filter on the
+    reason then reads them, where the optimizer would otherwise copy the whole
+    parsing into the filter and run it again for every use.
     """
     nonblank = lines.filter(strip_text(F.col(text)) != "")
     parsed = nonblank.withColumn("_v", J.parse(F.col(text)))
     v = F.col("_v")
     names = [n for n, _ in fields]
-    typed_cols = parsed.withColumns(
-        {
-            "_obj": J.is_object(v),
-            "_keys": F.coalesce(F.json_object_keys(F.col(text)), F.array().cast("array<string>")),
-            **{f"_t_{n}": J.field_type(v, n) for n in names},
-        }
+    found = F.struct(
+        J.is_object(v).alias("_obj"),
+        F.coalesce(F.json_object_keys(F.col(text)), F.array().cast("array<string>")).alias("_keys"),
+        *[J.field_type(v, n).alias(f"_t_{n}") for n in names],
+        *[_typed(v, n, k).alias(f"_f_{n}") for n, k in fields],
     )
+    typed_cols = parsed.select("*", F.inline(F.array(found)))
     keys = F.col("_keys")
     unknown = F.filter(keys, lambda k: ~k.isin(*names))
     missing = F.filter(F.array(*[F.lit(r) for r in required]), lambda r: ~F.array_contains(keys, r))
@@ -57,7 +59,7 @@ def parse_event_lines(lines: DataFrame, fields=specs.EVENT_FIELDS, required=spec
         t = F.col(f"_t_{n}")
         wrong = ~_TYPE_CHECKS[k](t)
         if k == "int":  # whole numbers too large for the field
-            wrong = wrong | _typed(v, n, k).isNull()
+            wrong = wrong | F.col(f"_f_{n}").isNull()
         bad.append(F.when(t.isNotNull() & (t != "VOID") & wrong, F.lit(n)))
     type_errors = F.array_compact(F.array(*bad))
     reason = (
@@ -66,7 +68,7 @@ def parse_event_lines(lines: DataFrame, fields=specs.EVENT_FIELDS, required=spec
         .when(F.size(missing) > 0, F.concat(F.lit("missing_key:"), F.array_join(missing, ",")))
         .when(F.size(type_errors) > 0, F.concat(F.lit("type_error:"), F.array_join(type_errors, ",")))
     )
-    typed = [_typed(v, n, k).alias(n) for n, k in fields]
+    typed = [F.col(f"_f_{n}").alias(n) for n in names]
     out = typed_cols.select(*lines.columns, reason.alias("reason"), *typed)
     return out
 

@@ -63,3 +63,13 @@ def test_ingest_quarantines_bad_lines(spark):
     assert sorted(r.line_id for r in valid_events(parsed).collect()) == [1, 7]
     reasons = {r.line_id: r.reason for r in quarantined_lines(parsed).collect()}
     assert reasons == {2: "type_error:score", 3: "unknown_key:extra", 4: "missing_key:request_id", 5: "not_a_json_object"}
+
+
+def test_valid_events_parse_each_line_once(spark):
+    from riskqa.functions import json as J
+    from riskqa.sources.eventlog import parse_event_lines, valid_events
+
+    lines = spark.range(1).selectExpr("id as line_id", "'a.jsonl' as file_name", "string(id) as line")
+    parsings = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson")
+    once = parsings(lines.select(J.parse(lines.line)))
+    assert 0 < parsings(valid_events(parse_event_lines(lines))) <= once
