@@ -18,26 +18,47 @@ from riskqa.session import materialize
 SIDES = ("baseline", "current")
 # Rows of a block; tables with few rows have smaller blocks, so that each side has about ``LEAST_BLOCKS``.
 BLOCK_ROWS, LEAST_BLOCKS, SMALLEST_BLOCK = 100, 20, 10
+# Blocks that are ranked together.
+BLOCKS_AT_ONCE = 100
 # Shapes compared per feature: rising, bent, and waved.
 SHAPES = np.arange(1, 4)
 LIMIT = 0.001
 
 
-def mean_ranks(values: np.ndarray) -> np.ndarray:
-    """Ranks from 0 to 1, equal values sharing their mean rank."""
-    _, place, count = np.unique(values, return_inverse=True, return_counts=True)
-    return (np.cumsum(count) - count / 2)[place] / len(values)
+def ordered_ranks(block: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Ranks from 0 to 1 within each block, equal values sharing their mean rank, of rows ordered by block and value."""
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    ties = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (values[1:] != values[:-1])])
+    count, sizes = np.diff(ties, append=len(block)), np.diff(starts, append=len(block))
+    own = np.searchsorted(starts, ties, side="right") - 1
+    return np.repeat((ties - starts[own] + count / 2) / sizes[own], count)
 
 
-def block_shapes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per feature pair, the means over one block of the products of both features' shapes, from ranks within the block."""
-    out = []
+def block_shapes(rows: pd.DataFrame, key: str) -> pd.DataFrame:
+    """Per block and feature pair, the means of the products of both features' shapes, from ranks within the block.
+
+    ``rows`` are those of many blocks of one side, so that numpy works on thousands of rows at a time.
+    """
+    rows = rows.sort_values(["block", key])  # sums do not depend on how the rows arrive
+    block, found = rows["block"].to_numpy(), []
+    values = {f: rows[f].to_numpy(float) for f in specs.FEATURES}
+    order = {f: np.lexsort((v, block)) for f, v in values.items()}
     for a, b in combinations(specs.FEATURES, 2):
-        known = rows[[a, b]].dropna().to_numpy()
-        if len(known) > 1:
-            one, two = (np.sqrt(2) * np.cos(np.pi * SHAPES * mean_ranks(v)[:, None]) for v in known.T)
-            out.append((a, b, rows["side"].iloc[0], (one.T @ two / len(known)).ravel()))
-    return pd.DataFrame(out, columns=["feature_a", "feature_b", "side", "shapes"])
+        known = ~(np.isnan(values[a]) | np.isnan(values[b]))
+        if not known.any():
+            continue
+        shapes = []
+        for f in (a, b):
+            at = order[f][known[order[f]]]
+            own = np.empty((len(rows), len(SHAPES)))
+            own[at] = np.sqrt(2) * np.cos(np.pi * SHAPES * ordered_ranks(block[at], values[f][at])[:, None])
+            shapes.append(own[known])
+        starts = np.flatnonzero(np.r_[True, np.diff(block[known]) != 0])
+        sizes = np.diff(starts, append=known.sum())
+        products = (shapes[0][:, :, None] * shapes[1][:, None, :]).reshape(-1, len(SHAPES) ** 2)
+        means = np.add.reduceat(products, starts) / sizes[:, None]
+        found.append(pd.DataFrame({"feature_a": a, "feature_b": b, "side": rows["side"].iloc[0], "shapes": list(means[sizes > 1])}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["feature_a", "feature_b", "side", "shapes"])
 
 
 def two_sided_p(t: float, freedom: float) -> float:
@@ -71,8 +92,9 @@ def dependence_change(rows: DataFrame, smaller_side: int, key: str) -> DataFrame
     """
     size = min(BLOCK_ROWS, max(SMALLEST_BLOCK, smaller_side // LEAST_BLOCKS))
     blocks = rows.groupBy("side").count().withColumn("blocks", F.greatest(F.round(F.col("count") / size), F.lit(1)).cast("long")).drop("count")
-    dealt = rows.join(F.broadcast(blocks), "side").withColumn("block", F.pmod(F.xxhash64(key), "blocks")).drop(key, "blocks")
-    shapes = dealt.groupBy("side", "block").applyInPandas(block_shapes, "feature_a string, feature_b string, side string, shapes array<double>")
+    dealt = rows.join(F.broadcast(blocks), "side").withColumn("block", F.pmod(F.xxhash64(key), "blocks")).drop("blocks")
+    together = dealt.groupBy("side", F.floor(F.col("block") / BLOCKS_AT_ONCE))
+    shapes = together.applyInPandas(lambda own: block_shapes(own, key), "feature_a string, feature_b string, side string, shapes array<double>")
     pair = ["feature_a", "feature_b"]
     moments = shapes.select(*pair, "side", F.posexplode("shapes").alias("shape", "value")).groupBy(*pair, "shape").agg(*[
         how(F.when(F.col("side") == s, F.col("value"))).alias(f"{name}_{s}") for s in SIDES for name, how in (("n", F.count), ("mean", F.avg), ("variance", F.var_samp))

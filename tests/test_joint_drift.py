@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from riskqa import specs
-from riskqa.operators.joint_drift import detect_joint_drift
+from riskqa.operators.joint_drift import SHAPES, block_shapes, detect_joint_drift
 
 ONE, TWO, THREE = specs.FEATURES[:3]
 
@@ -47,3 +47,19 @@ def test_a_side_without_rows_never_drifts(spark):
     for part in (table.filter("side = 'current'"), table.limit(0)):
         found = detect_joint_drift(part).collect()
         assert len(found) == 15 and all(r.p_value == 1 and not r.drifted and r.baseline_rows == 0 and r.baseline_correlation is None for r in found)
+
+
+def test_blocks_ranked_together_equal_blocks_ranked_alone():
+    frame = sides(lambda *_: None, n=300).assign(side="baseline")
+    frame["block"] = frame.record_id % 7 * 3
+    frame.loc[::5, TWO] = np.nan
+    frame.loc[frame.block == 6, THREE] = np.nan
+    found = block_shapes(frame.sample(frac=1, random_state=1), "record_id").groupby(["feature_a", "feature_b"])["shapes"].apply(list)
+    assert len(found) == 15
+    for (a, b), means in found.items():
+        plain = []
+        for _, own in frame.dropna(subset=[a, b]).groupby("block"):
+            ranks = own[[a, b]].rank() - 0.5
+            one, two = (np.sqrt(2) * np.cos(np.pi * np.outer(ranks[f] / len(own), SHAPES)) for f in (a, b))
+            plain.append((one.T @ two / len(own)).ravel())
+        assert np.allclose(np.stack(means), plain, atol=1e-12)
