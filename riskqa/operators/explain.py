@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 
-# Records whose paths are followed at a time.
-RECORDS = 256
+# Records and leaves that are looked at together, so that their part of the table stays in the processor's cache.
+RECORDS, LEAVES = 128, 256
 
 
 def forest_nodes(spark: SparkSession, model_path: str) -> dict[int, dict]:
@@ -53,10 +53,15 @@ class Leaves:
                     side[at] = min(side[at], cut) if bound is upto else max(side[at], cut)
                     own[2][at] *= sum(nodes[child].impurityStats) / weight
                     todo.append((nodes[child], *own))
-        self.low, self.high, shares, self.value = np.array(low), np.array(high), np.array(share), np.array(value)
+        low, high, shares, self.value = np.array(low), np.array(high), np.array(share), np.array(value)
         self.base = float((self.value * shares.prod(axis=1)).sum())
-        self.bits = 1 << np.arange(n_features)
         self.table = np.stack([self.contributions(shares, met) for met in range(1 << n_features)], axis=1)
+        # Between two neighbouring cuts of a feature, a record meets the same leaves' ranges: one row of bits for each such step
+        self.cuts = [np.setdiff1d([low[:, f], high[:, f]], [-np.inf, np.inf]) for f in range(n_features)]
+        self.met = []
+        for f, cuts in enumerate(self.cuts):
+            upper = np.append(cuts, np.inf)[:, None]
+            self.met.append(((low[:, f] < upper) & (upper <= high[:, f])).astype(np.uint8 if n_features <= 8 else np.int64) << f)
 
     def contributions(self, shares: np.ndarray, met: int) -> np.ndarray:
         """Shapley values per leaf for records that meet the ranges of the features in ``met``."""
@@ -75,13 +80,18 @@ class Leaves:
 
     def explain(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Contributions and score of every record."""
-        found, scores = np.empty_like(x), np.empty(len(x))
-        every = np.arange(len(self.value))
-        for at in range(0, len(x), RECORDS):
-            part = x[at : at + RECORDS, None, :]
-            met = ((part > self.low) & (part <= self.high)) @ self.bits
-            found[at : at + RECORDS] = self.table[every, met].sum(axis=1)
-            scores[at : at + RECORDS] = (met == self.bits.sum()) @ self.value
+        n_leaves, n_sets, n = self.table.shape
+        found, scores = np.zeros((len(x), n)), np.zeros(len(x))
+        steps = [np.searchsorted(cuts, x[:, f]) for f, cuts in enumerate(self.cuts)]
+        for first in range(0, n_leaves, LEAVES):
+            leaves = slice(first, first + LEAVES)
+            table, value = self.table[leaves].reshape(-1, n), self.value[leaves]
+            rows, masks = np.arange(len(value)) * n_sets, [met[:, leaves] for met in self.met]
+            for at in range(0, len(x), RECORDS):
+                part = slice(at, at + RECORDS)
+                met = sum(mask[step[part]] for mask, step in zip(masks, steps))
+                found[part] += table.take(rows + met, axis=0).sum(axis=1)
+                scores[part] += (met == n_sets - 1) @ value
         return found, scores
 
 
