@@ -8,6 +8,7 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,7 @@ RECORDS, LEAVES = 128, 256
 
 def forest_nodes(spark: SparkSession, model_path: str) -> dict[int, dict]:
     """The nodes of each tree of a saved pipeline's forest; their number follows from its trees and depth, not from the data."""
-    rows = spark.read.parquet(f"{model_path}/stages/*RandomForestClassifier*/data").select("treeID", "nodeData").collect()
-    trees: dict[int, dict] = {}
-    for r in rows:
-        trees.setdefault(r.treeID, {})[r.nodeData.id] = r.nodeData
-    return trees
+    return PipelineModel.load(model_path).stages[-1].nodes()
 
 
 class Leaves:

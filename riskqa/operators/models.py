@@ -1,4 +1,4 @@
-"""Model training and scoring with MLlib, and scoring with any user-supplied Python model.
+"""Model training and scoring as Spark ML pipelines, and scoring with any user-supplied Python model.
 
 Class weights ``n / (2 * class size)`` balance the classes; ``high_risk`` is
 label 1. Fitted pipelines are saved with their feature order and threshold so
@@ -14,13 +14,14 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqa import specs
+from riskqa.operators.forest import Forest
 
 LABEL_INDEX = "_label"
 WEIGHT = "_weight"
@@ -58,9 +59,7 @@ def _stages(features, impute: bool, scale: bool) -> tuple[list, str]:
 def forest_pipeline(features=specs.FEATURES, trees: int = 200, depth: int = 6, min_leaf: int = 20, seed: int = 42,
                     impute: bool = True, scale: bool = False) -> Pipeline:
     stages, vec = _stages(features, impute, scale)
-    rf = RandomForestClassifier(featuresCol=vec, labelCol=LABEL_INDEX, weightCol=WEIGHT, numTrees=trees, maxDepth=depth,
-                                minInstancesPerNode=min_leaf, seed=seed, probabilityCol="_probability", maxMemoryInMB=512,
-                                rawPredictionCol="_raw", predictionCol="_pred")
+    rf = Forest(vec, LABEL_INDEX, WEIGHT, trees=trees, depth=depth, min_leaf=min_leaf, seed=seed)
     return Pipeline(stages=stages + [rf])
 
 
