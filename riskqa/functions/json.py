@@ -21,8 +21,9 @@ def parse(text: Column) -> Column:
     repeats a key has no certain value and counts as no JSON.
     """
     framed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
-    fields = F.size(F.try_variant_get(framed, "$", "map<string, variant>"))
-    return F.when(fields == 2, F.try_variant_get(framed, "$.value", "variant"))
+    fields = F.array(F.try_variant_get(framed, "$", "map<string, variant>"))
+    # A function of the fields names them twice but has the text parsed once
+    return F.get(F.filter(fields, lambda found: F.size(found) == 2), F.lit(0))["value"]
 
 
 def is_object(v: Column) -> Column:
@@ -55,11 +56,17 @@ def as_double(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "double")
 
 
-def numeric_value(v: Column, key: str) -> Column:
-    """A number, or text holding a plain decimal number, as a double; anything else is null."""
-    t = field_type(v, key)
-    text = as_string(v, key)
+def number(value: Column, kind: Column) -> Column:
+    """A VARIANT of that type as a double if it is a number, or text holding a plain decimal number; anything else is null."""
+    text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(is_number_type(t), as_double(v, key))
-        .when((t == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
+        F.when(is_number_type(kind), F.try_variant_get(value, "$", "double"))
+        .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     )
+
+
+def typed_fields(v: Column, keys) -> Column:
+    """An array with the ``type`` (as ``field_type``) and the ``number`` of each of these fields, each worked out once."""
+    typed = F.transform(F.array(*[field(v, k) for k in keys]), lambda x: F.struct(
+        x.alias("value"), F.when(x.isNotNull(), F.schema_of_variant(x)).alias("type")))
+    return F.transform(typed, lambda x: F.struct(x["type"].alias("type"), number(x["value"], x["type"]).alias("number")))

@@ -20,13 +20,10 @@ def with_payload_fields(df: DataFrame, features, payload: str = "payload") -> Da
     whole parsing expression into the filter and evaluate it twice per row.
     """
     parsed = df.withColumn("_v", J.parse(F.col(payload)))
-    v = F.col("_v")
-    fields = F.struct(
-        J.is_object(v).alias("_obj"),
-        *[J.field_type(v, f).alias(f"_t_{f}") for f in features],
-        *[J.numeric_value(v, f).alias(f"_n_{f}") for f in features],
-    )
-    return parsed.select("*", F.inline(F.array(fields)))
+    checked = F.struct(J.typed_fields(F.col("_v"), features).alias("_fields"))
+    fields = [(f, F.col("_fields")[i]) for i, f in enumerate(features)]
+    return parsed.select("*", F.inline(F.array(checked))).select(
+        "*", *[x["type"].alias(f"_t_{f}") for f, x in fields], *[x["number"].alias(f"_n_{f}") for f, x in fields]).drop("_fields")
 
 
 def _field_errors(features, bounds: dict | None = None) -> tuple[Column, Column]:
@@ -34,7 +31,7 @@ def _field_errors(features, bounds: dict | None = None) -> tuple[Column, Column]
     kinds = []
     for f in features:
         t, value = F.col(f"_t_{f}"), F.col(f"_n_{f}")
-        kind = F.when(~F.col("_obj") | t.isNull(), F.lit("missing")).when(value.isNull(), F.lit("float_parsing"))
+        kind = F.when(t.isNull(), F.lit("missing")).when(value.isNull(), F.lit("float_parsing"))
         if bounds and f in bounds:
             lo, hi = bounds[f]
             kind = kind.when((value < F.lit(lo)) | (value > F.lit(hi)), F.lit("out_of_bounds"))
@@ -45,7 +42,7 @@ def _field_errors(features, bounds: dict | None = None) -> tuple[Column, Column]
 
 
 def _drop_payload_fields(df: DataFrame, features) -> DataFrame:
-    return df.drop("_v", "_obj", *[f"_t_{f}" for f in features], *[f"_n_{f}" for f in features])
+    return df.drop("_v", *[f"_t_{f}" for f in features], *[f"_n_{f}" for f in features])
 
 
 def validate_requests(requests: DataFrame, features=specs.FEATURES, payload: str = "payload") -> DataFrame:
@@ -58,8 +55,12 @@ def validate_requests(requests: DataFrame, features=specs.FEATURES, payload: str
     )
 
 
-def quarantine_requests(requests: DataFrame, bounds: dict, features=specs.FEATURES, payload: str = "payload") -> DataFrame:
-    """Per call: accepted or rejected under parse errors and inclusive serving bounds, naming the first failing field."""
+def quarantine_requests(requests: DataFrame, bounds: dict, features=specs.FEATURES, payload: str = "payload",
+                        numbers: bool = False) -> DataFrame:
+    """Per call: accepted or rejected under parse errors and inclusive serving bounds, naming the first failing field.
+
+    With ``numbers``, the features are added as doubles under their names, null where a field holds no number.
+    """
     _, first = _field_errors(features, bounds)
     checked = with_payload_fields(requests, features, payload).withColumn("failed_field", first)
     accepted = F.col("failed_field").isNull()
@@ -68,6 +69,7 @@ def quarantine_requests(requests: DataFrame, bounds: dict, features=specs.FEATUR
         accepted.alias("accepted"),
         F.when(~accepted, F.lit("request_validation")).alias("error_category"),
         F.when(accepted, F.lit(200)).otherwise(F.lit(422)).cast("int").alias("status_code"),
+        *[F.col(f"_n_{f}").alias(f) for f in features if numbers],
     )
     return _drop_payload_fields(out, features)
 
@@ -82,8 +84,8 @@ def assign_correlation_ids(requests: DataFrame, payload: str = "payload", prefix
     else the header, else ``<prefix><request_id>``."""
     parsed = requests.withColumn("_v", J.parse(F.col(payload)))
     v = F.col("_v")
-    body_req = _present(F.when(J.is_object(v), J.as_string(v, "request_id")))
-    body_trace = _present(F.when(J.is_object(v), J.as_string(v, "trace_id")))
+    body_req = _present(J.as_string(v, "request_id"))
+    body_trace = _present(J.as_string(v, "trace_id"))
     head_req = _present(F.col("header_request_id"))
     head_trace = _present(F.col("header_trace_id"))
     generated = F.concat(F.lit("gen-"), F.col("call_id").cast("string"))

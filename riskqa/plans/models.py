@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqa import specs
-from riskqa.functions import json as J
 from riskqa.functions.labels import canonical_label, is_class
 from riskqa.functions.values import parse_decimal_text
 from riskqa.operators import evaluate as E
@@ -89,9 +88,7 @@ def retrain_and_publish(spark: SparkSession, data_dir: str, cap: int = 50_000, o
 def accepted_features(spark: SparkSession, requests: DataFrame, data_dir: str, keep: list[str]) -> DataFrame:
     """The requests within the serving bounds, with their features as numbers."""
     bounds = ranges(read_table(spark, data_dir, "expectation_rules"), "serving_bounds")
-    accepted = R.quarantine_requests(requests, bounds).filter("accepted")
-    v = J.parse(F.col("payload"))
-    return accepted.select(*keep, *[J.numeric_value(v, f).alias(f) for f in specs.FEATURES])
+    return R.quarantine_requests(requests, bounds, numbers=True).filter("accepted").select(*keep, *specs.FEATURES)
 
 
 def predict_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

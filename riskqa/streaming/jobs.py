@@ -149,13 +149,9 @@ def stream_request_scoring(requests: DataFrame, contracts_path: str, bounds: dic
     spark = requests.sparkSession
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        from riskqa.functions import json as J
-
         contracts = spark.read.parquet(contracts_path).select("model_version", "threshold")
         ids = R.assign_correlation_ids(batch)
-        checked = R.quarantine_requests(ids, bounds)
-        v = J.parse(F.col("payload"))
-        feats = checked.select("*", *[J.numeric_value(v, f).alias(f) for f in specs.FEATURES])
+        feats = R.quarantine_requests(ids, bounds, numbers=True)
         scored = scorer(feats.filter("accepted")).join(F.broadcast(contracts), "model_version", "left")
         accepted = scored.select(
             "call_id", "received_at", "request_id", "trace_id", "model_version", "score", "threshold",

@@ -47,6 +47,15 @@ def test_payload_with_only_text_heart_rate(spark):
     assert out[4] == ([], 200)
 
 
+def test_answering_a_request_parses_it_once_for_its_id_and_once_for_its_fields(spark, sf001):
+    from riskqa.operators.requests import assign_correlation_ids
+    from riskqa.plans.models import accepted_features
+
+    requests = assign_correlation_ids(spark.read.parquet(f"{sf001}/serving_requests.parquet"))
+    plan = accepted_features(spark, requests, sf001, ["call_id", "request_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson") == 2
+
+
 def test_export_documents_nest_every_span(spark, data_root):
     d = f"{data_root}/sf0.01"
     docs = T.export_trace_documents(spark, d)
