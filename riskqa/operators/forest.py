@@ -28,8 +28,8 @@ BINS = 32
 BORDER_ROWS = 100_000
 # The threshold of a node without a split: every row goes left, and all nodes below have its class weights.
 NO_SPLIT = sys.float_info.max
-# How often a row is drawn for a tree (Poisson with mean 1), by a random number of 16 bits.
-DRAWS = np.searchsorted(np.cumsum([exp(-1) / factorial(k) for k in range(9)]), (np.arange(65_536) + 0.5) / 65_536).astype(np.uint8)
+# A row is drawn for a tree once for each of these that its random number of 16 bits exceeds (Poisson with mean 1).
+DRAWS = np.floor(np.cumsum([exp(-1) / factorial(k) for k in range(8)]) * 65_536 - 0.5).astype(np.uint16)
 
 
 def borders(values: np.ndarray) -> np.ndarray:
@@ -42,13 +42,28 @@ def borders(values: np.ndarray) -> np.ndarray:
     return (distinct[:-1] + distinct[1:]) / 2
 
 
-def descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row of ``values`` reaches in a tree after some levels; node i has the children 2i+1 and 2i+2."""
-    flat, start = values.ravel(), np.arange(len(values)) * values.shape[1]
-    node = np.zeros(len(values), np.int64)
-    for _ in range(levels):
-        node = 2 * node + 2 - (flat[start + feature[node]] <= threshold[node])
-    return node
+def times_drawn(seed: list[int], rows: int) -> np.ndarray:
+    """How often each of some rows is drawn, with replacement, for a tree."""
+    random = np.random.default_rng(seed).integers(0, 2**64, -(-rows // 4), np.uint64).view(np.uint16)[:rows]
+    times = np.zeros(rows, np.uint8)
+    for least in DRAWS:
+        times += (random > least).view(np.uint8)
+    return times
+
+
+def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
+    """The place within its level of the node that each row reaches in a tree; node i has the children 2i+1 and 2i+2.
+
+    ``bins`` has one line of bytes per feature. All rows are compared at every node, and the answers are joined from the last
+    level up: numpy does this many times faster than looking up each row's own nodes.
+    """
+    place = np.zeros((2**levels, 1), np.uint8)
+    for level in reversed(range(levels)):
+        here = slice(2**level - 1, 2 ** (level + 1) - 1)
+        right = -(bins[feature[here]] > cut[here, None]).view(np.uint8)  # all bits set where a row goes right
+        left = place[::2]
+        place = left ^ ((left ^ (place[1::2] | np.uint8(2 ** (levels - 1 - level)))) & right)
+    return place[0]
 
 
 def best_splits(counts: np.ndarray, weights: np.ndarray, allowed: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
@@ -102,11 +117,11 @@ class Forest(Estimator):
         def to_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    x = np.stack(batch.x.to_numpy())
-                    columns = [np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)]
+                    columns = [np.searchsorted(c, batch[str(f)]) for f, c in enumerate(cuts)]
                     yield pd.DataFrame({"rows": [np.stack([*columns, batch.label], axis=1).astype(np.uint8).tobytes()]})
 
-        binned = rows.mapInPandas(to_bins, "rows binary").persist()
+        columns = rows.select("label", *(F.col("x")[f].alias(str(f)) for f in range(len(cuts))))
+        binned = columns.mapInPandas(to_bins, "rows binary").persist()
         try:
             return self._grow(binned, cuts, weights)
         finally:
@@ -116,7 +131,7 @@ class Forest(Estimator):
         n, trees, seed, min_leaf = len(cuts), self.trees, self.seed, self.min_leaf
         tried = ceil(sqrt(n)) if trees > 1 else n
         inner = 2**self.depth - 1
-        feature, cut = np.zeros((trees, inner), np.int64), np.full((trees, inner), BINS)
+        feature, cut = np.zeros((trees, inner), np.int64), np.full((trees, inner), BINS, np.uint8)
         stats = np.zeros((trees, 2 * inner + 1, 2))
         for level in range(self.depth):
             first, nodes = 2**level - 1, 2**level
@@ -124,15 +139,13 @@ class Forest(Estimator):
             def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 counts = np.zeros((trees, n, nodes * 2 * BINS))
                 for block in (b for batch in batches for b in batch["rows"]):
-                    table = np.frombuffer(block, np.uint8).reshape(-1, n + 1)
+                    table = np.frombuffer(block, np.uint8).reshape(-1, n + 1).T.copy()
+                    own, checksum = table.astype(np.intp), crc32(block)
                     for tree in range(trees):
-                        random = np.random.default_rng([seed, tree, crc32(block)])
-                        drawn = DRAWS[random.integers(0, 65_536, len(table), np.uint16)]
-                        kept = np.flatnonzero(drawn)
-                        own, times = table.take(kept, axis=0), drawn.take(kept).astype(float)
-                        at = ((descend(own, feature[tree], cut[tree], level) - first) * 2 + own[:, n]) * BINS
+                        times = times_drawn([seed, tree, checksum], table.shape[1]).astype(float)
+                        at = (descend(table, feature[tree], cut[tree], level) * np.intp(2) + own[n]) * BINS
                         for f in range(n):
-                            counts[tree, f] += np.bincount(at + own[:, f], times, counts.shape[2])
+                            counts[tree, f] += np.bincount(at + own[f], times, counts.shape[2])
                 yield pd.DataFrame({"tree": range(trees), "counts": [c.astype(np.int32).tobytes() for c in counts]})
 
             def choose(parts: pd.DataFrame) -> pd.DataFrame:
@@ -200,13 +213,20 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         inner = feature.shape[1]
         levels, leaves = (inner + 1).bit_length() - 1, weights[:, inner:]
         high = leaves[..., 1] / leaves.sum(axis=2)
+        splits = threshold < NO_SPLIT
+        cuts = [np.unique(threshold[splits & (feature == f)]) for f in range(feature.max() + 1)]
+        cut = np.full(feature.shape, BINS, np.uint8)
+        for f, c in enumerate(cuts):
+            own = splits & (feature == f)
+            cut[own] = np.searchsorted(c, threshold[own])
 
-        @F.pandas_udf("array<double>")
-        def probability(rows: pd.Series) -> pd.Series:
+        @F.pandas_udf("double")
+        def score(rows: pd.Series) -> pd.Series:
             if rows.empty:
-                return pd.Series([], dtype=object)
+                return pd.Series([], dtype=float)
             x = np.stack(rows.to_numpy())
-            score = sum(h[descend(x, f, t, levels) - inner] for f, t, h in zip(feature, threshold, high)) / len(high)
-            return pd.Series(list(np.stack([1 - score, score], axis=1)))
+            bins = np.stack([np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)]).astype(np.uint8)
+            return pd.Series(sum(h.take(descend(bins, f, c, levels)) for f, c, h in zip(feature, cut, high)) / len(high))
 
-        return dataset.withColumn("_probability", array_to_vector(probability(vector_to_array(self.getOrDefault("featuresCol")))))
+        high_risk = score(vector_to_array(self.getOrDefault("featuresCol")))
+        return dataset.withColumn("_probability", array_to_vector(F.array(1 - high_risk, high_risk)))

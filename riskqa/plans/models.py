@@ -120,9 +120,10 @@ def rehearse_release(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Counts events with a score, a class and all features as numbers. As in ``predict_batch``, the newest baseline forest
     under ``out_dir`` answers them.
     """
-    numbers = {f: parse_decimal_text(F.col("features")[f]) for f in specs.FEATURES}
+    # The numbers come out of a one-row generator, as the filter on them would otherwise have each text read twice
+    numbers = F.struct(*(parse_decimal_text(F.col("features")[f]).alias(f) for f in specs.FEATURES))
     events = read_table(spark, data_dir, "prediction_events").filter("score is not null").select(
-        "client_id", canonical_label(F.col("prediction")).alias("logged"), *(v.alias(f) for f, v in numbers.items()))
+        "client_id", canonical_label(F.col("prediction")).alias("logged"), F.inline(F.array(numbers)))
     whole = events.filter(is_class(F.col("logged"))).dropna(subset=list(specs.FEATURES))
     answered = M.predict(baseline_forest(spark, data_dir, out_dir), whole, keep=["client_id", "logged"])
     return decision_flips(answered, "client_id", old="logged", new="prediction")

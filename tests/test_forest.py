@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskqa import specs
 from riskqa.operators import models as M
-from riskqa.operators.forest import BINS, best_splits, borders
+from riskqa.operators.forest import BINS, best_splits, borders, descend
 
 
 def gini(rows, weights):
@@ -43,6 +43,18 @@ def test_borders_part_all_values_if_they_are_few():
     assert len(many) == BINS - 1 and np.allclose(np.diff(many), 100, atol=1)
 
 
+def test_rows_reach_the_nodes_that_a_walk_from_the_root_finds():
+    rng = np.random.default_rng(6)
+    bins, feature, cut = rng.integers(0, BINS, (6, 300)).astype(np.uint8), rng.integers(0, 6, 63), rng.integers(0, BINS, 63).astype(np.uint8)
+    cut[[4, 20]] = BINS  # no split: every row goes left
+    for levels in range(1, 7):
+        for row, place in zip(bins.T, descend(bins, feature, cut, levels)):
+            node = 0
+            for _ in range(levels):
+                node = 2 * node + (1 if row[feature[node]] <= cut[node] else 2)
+            assert node == 2**levels - 1 + place
+
+
 def test_every_row_is_counted_and_a_saved_forest_scores_alike(spark, tmp_path):
     rng = np.random.default_rng(5)
     frame = pd.DataFrame(rng.normal(60, 10, (25_000, 6)), columns=list(specs.FEATURES)).assign(record_id=range(25_000))

@@ -32,6 +32,27 @@ def test_split_sizes_for_19_rows(spark):
     assert sizes == {"evaluation": 1, "validation": 2, "test": 1, "holdout": 1, "train": 14}
 
 
+@pytest.mark.parametrize("rows", [0, 3, 40_000])
+def test_splits_follow_the_shuffled_order(spark, rows):
+    from riskqa.functions.hashing import keyed_uniform
+    from riskqa.operators.prepare import SPLITS, split_dataset
+
+    # Some ids repeat, and 9 rows have none; their order among themselves is free.
+    df = spark.range(rows).selectExpr("if(id % 4000 = 7, null, id - id % 5000 div 4999) as record_id")
+    found = split_dataset(df)
+    order = found.select("dataset", keyed_uniform(42, found.record_id.cast("string")).alias("at")).toPandas().groupby("dataset")["at"]
+    names, sizes = [name for name, _ in SPLITS], order.size().to_dict()
+    assert [sizes.get(name, 0) for name in names] == [int(rows * share) for _, share in SPLITS]
+    assert sum(sizes.values()) == rows
+    spans = [(order.min()[name], order.max()[name]) for name in [*names, "train"] if name in sizes]
+    assert all(first[1] <= second[0] for first, second in zip(spans, spans[1:]))
+
+
+def test_range_rules_look_at_each_value_once(spark, sf001):
+    rows = P.clean_vitals(spark, sf001).select("record_id")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().lower().count("isnan") <= 2 * 6
+
+
 def test_degrade_30003_rows(spark):
     from riskqa.operators.prepare import degrade_dataset
 
